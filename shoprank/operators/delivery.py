@@ -126,3 +126,66 @@ def blend(offline: DataFrame, online: DataFrame, key: str = "user_id", k=10) ->
         limit = F.lit(int(k))
     top = first_n_per_group(firsts, [key], [F.col("_pos").asc()], limit, "rank")
     return top.select(key, F.col("rank").cast("int"), "item_id")
+
+
+# Per-request answers --------------------------------------------------------
+
+def offline_for_requests(requests: DataFrame, personal: DataFrame, popular: DataFrame) -> DataFrame:
+    """Offline list of each request (request_id, user_id, k): positions 1..k
+    of the user's personal list, or the popular list's first k items.
+
+    Each request is expanded to its k positions and joined on
+    (user_id, rank), so a user with many requests or a very long list only
+    ever meets one personal row per position.
+    """
+    has_list = personal.where(F.col("rank") == 1).select("user_id", F.lit(True).alias("_listed"))
+    tagged = requests.join(has_list, "user_id", "left")
+    positions = (tagged.where(F.col("_listed"))
+                 .select("request_id", "user_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("rank")))
+    known = positions.join(personal.select("user_id", "rank", "item_id"), ["user_id", "rank"])
+    pop = popular_array(popular, F.lit(None))
+    fallback = (tagged.where(F.col("_listed").isNull())
+                .select("request_id", "k", F.inline(pop)).where(F.col("rank") <= F.col("k")))
+    return (known.select("request_id", F.col("rank").cast("int"), "item_id")
+            .unionByName(fallback.select("request_id", F.col("rank").cast("int"), "item_id")))
+
+
+def recent_as_of(requests: DataFrame, events: DataFrame, store: int = STORE_SIZE) -> DataFrame:
+    """For each request (request_id, user_id, ts, k), the user's newest
+    min(k, store) live events with event ts <= request ts, as (request_id,
+    position, item_id); copies of an event (same event_id) count once.
+
+    Instead of pairing every request with every earlier event of its user,
+    events are numbered per user in time order (seq), and the number of
+    events a request can see is its rank among the user's events and
+    requests together minus its rank among the requests alone.  The request
+    then joins exactly its last events by (user_id, seq).
+    """
+    ev = events.dropDuplicates(["event_id"]).select("event_id", "user_id", "item_id", "ts")
+    seq = number_rows(ev, ["user_id"], [F.col("ts").asc(), F.col("event_id").asc()], "seq")
+    both = (ev.select("user_id", "ts", F.lit(0).alias("kind"), F.col("event_id").alias("id"))
+            .unionByName(requests.select("user_id", "ts", F.lit(1).alias("kind"), F.col("request_id").alias("id"))))
+    in_both = number_rows(both, ["user_id"], [F.col("ts").asc(), F.col("kind").asc(), F.col("id").asc()], "_all") \
+        .where(F.col("kind") == 1).select(F.col("id").alias("request_id"), "_all")
+    in_requests = number_rows(requests.select("request_id", "user_id", "ts"), ["user_id"],
+                              [F.col("ts").asc(), F.col("request_id").asc()], "_req") \
+        .select("request_id", "_req")
+    seen = (requests.join(in_both, "request_id").join(in_requests, "request_id")
+            .withColumn("_seen", F.col("_all") - F.col("_req")))
+    n = F.least(F.col("k"), F.lit(store), F.col("_seen"))
+    probes = (seen.where(n >= 1)
+              .select("request_id", "user_id", "k", "_seen",
+                      F.explode(F.sequence(F.lit(1).cast("bigint"), n.cast("bigint"))).alias("position")))
+    probes = probes.withColumn("seq", (F.col("_seen") - F.col("position") + 1).cast("int"))
+    return (probes.join(seq.select("user_id", "seq", "item_id"), ["user_id", "seq"])
+            .select("request_id", "k", F.col("position").cast("int"), "item_id"))
+
+
+def answer_requests(requests: DataFrame, events: DataFrame, personal: DataFrame,
+                    popular: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Blended list of every request with its own k, from the live events
+    known at its time."""
+    offline = offline_for_requests(requests, personal, popular)
+    recent = recent_as_of(requests, events)
+    online = merge_neighbours(recent, neighbours, "request_id")
+    return blend(offline, online, "request_id", requests.select("request_id", "k"))

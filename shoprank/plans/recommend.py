@@ -101,6 +101,20 @@ def blend_recs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return delivery.blend(d.offline(k), online, "user_id", k)
 
 
+def blended_requests(raw_requests: DataFrame) -> DataFrame:
+    """Distinct blended-endpoint requests with k >= 1."""
+    return (raw_requests.where((F.col("endpoint") == BLENDED_ENDPOINT) & (F.col("k") >= 1))
+            .dropDuplicates(["request_id"]).select("request_id", "user_id", "ts", "k"))
+
+
+def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged blended request in batch, each with its own k and
+    only the live events known at its time."""
+    d = Delivery(spark, data_dir)
+    requests = blended_requests(d.raw.rec_requests())
+    return delivery.answer_requests(requests, d.live(), d.personal(), d.research.popular, d.neighbours())
+
+
 # Reference SQL --------------------------------------------------------------
 
 STAND_IN_SCORED_SQL = f"""
@@ -207,3 +221,36 @@ SELECT user_id, rank, item_id FROM (
   SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY pos) AS INTEGER) AS rank, item_id FROM f
 ) WHERE rank <= 10
 """
+
+SERVE_RECOMMENDATIONS_SQL = f"""
+WITH req AS (SELECT DISTINCT request_id, user_id, ts, k FROM rec_requests
+             WHERE endpoint = '/recommendations' AND k >= 1),
+p AS ({RANK_PER_USER_SQL}), pop AS ({TOP_POPULAR_SQL}), nb AS ({NEIGHBOURS_SQL}),
+ev AS (SELECT DISTINCT event_id, user_id, item_id, ts FROM live_events),
+o AS (SELECT q.request_id, p.rank, p.item_id FROM req q JOIN p ON p.user_id = q.user_id AND p.rank <= q.k
+      UNION ALL
+      SELECT q.request_id, pop.rank, pop.item_id FROM req q, pop
+      WHERE pop.rank <= q.k AND q.user_id NOT IN (SELECT user_id FROM p)),
+rc AS (SELECT request_id, k, position, item_id FROM (
+         SELECT q.request_id, q.k, e.item_id,
+                row_number() OVER (PARTITION BY q.request_id ORDER BY e.ts DESC, e.event_id DESC) AS position
+         FROM req q JOIN ev e ON e.user_id = q.user_id AND e.ts <= q.ts)
+       WHERE position <= least(k, 11)),
+en AS (SELECT rc.request_id, rc.k, nb.item_id_sim AS item_id, nb.score, rc.position, nb.rank AS nrank
+       FROM rc JOIN nb ON nb.item_id_init = rc.item_id WHERE nb.rank <= rc.k),
+b AS (SELECT *, row_number() OVER (PARTITION BY request_id, item_id ORDER BY score DESC, position, nrank) AS dup
+      FROM en),
+n AS (SELECT request_id, rank, item_id FROM (
+        SELECT request_id, k, item_id,
+               row_number() OVER (PARTITION BY request_id ORDER BY score DESC, position, nrank) AS rank
+        FROM b WHERE dup = 1) WHERE rank <= k),
+m AS (SELECT COALESCE(o.request_id, n.request_id) AS request_id, COALESCE(o.rank, n.rank) AS rank,
+             CASE WHEN o.item_id IS NOT NULL AND n.item_id IS NOT NULL
+                  THEN CASE WHEN COALESCE(o.rank, n.rank) % 2 = 0 THEN n.item_id ELSE o.item_id END
+                  ELSE COALESCE(o.item_id, n.item_id) END AS item_id
+      FROM o FULL OUTER JOIN n ON o.request_id = n.request_id AND o.rank = n.rank),
+f AS (SELECT request_id, item_id, min(rank) AS pos FROM m GROUP BY ALL)
+SELECT f.request_id, CAST(row_number() OVER (PARTITION BY f.request_id ORDER BY pos) AS INTEGER) AS rank, item_id
+FROM f JOIN req USING (request_id)
+QUALIFY rank <= req.k
+"""
