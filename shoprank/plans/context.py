@@ -26,18 +26,29 @@ CANDIDATE_COLUMNS = ["timestamp", "user_id", "item_id", "available", "categoryid
 
 
 class Research:
-    def __init__(self, spark: SparkSession, data_dir: str, materialized: bool = True,
-                 seed: int = 42):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, materialized: bool = True,
+                 seed: int = 42, featured: DataFrame | None = None,
+                 properties: DataFrame | None = None):
+        """Either read the raw tables of `data_dir`, or start from a featured
+        event table and the property log written by earlier stages."""
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = RawTables(spark, data_dir) if data_dir else None
         self.seed = seed
         self._materialized = materialized
+        self._featured = featured
+        self._properties = properties
 
     @cached_property
     def featured(self) -> DataFrame:
+        if self._featured is not None:
+            return self._featured
         df = featured_events(self.raw)
         return materialize(df, "featured-events") if self._materialized else df
 
+    @cached_property
+    def properties(self) -> DataFrame:
+        return self._properties if self._properties is not None else self.raw.item_properties()
+
     @cached_property
     def retrain(self) -> RetrainSplits:
         return RetrainSplits(self.featured)
@@ -52,7 +63,7 @@ class Research:
 
     @cached_property
     def dictionaries(self) -> DataFrame:
-        return id_dictionaries(self.raw, self.featured)
+        return id_dictionaries(self.properties, self.featured)
 
     @cached_property
     def train_features(self) -> DataFrame:

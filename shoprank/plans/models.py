@@ -68,9 +68,10 @@ def build_similar_items(spark: SparkSession, data_dir: str, n: int = NEIGHBOURS,
 
 
 class RankerJob:
-    def __init__(self, spark: SparkSession, data_dir: str, trees: int = RANKER_TREES):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, trees: int = RANKER_TREES,
+                 research: Research | None = None):
         self.spark = spark
-        self.research = Research(spark, data_dir)
+        self.research = research or Research(spark, data_dir)
         self.trees = trees
 
     @cached_property

@@ -79,9 +79,8 @@ def dictionary_values(featured: DataFrame, props: DataFrame) -> DataFrame:
     return values("user_id").unionByName(values("categoryid")).unionByName(values("parentid")).unionByName(items)
 
 
-def id_dictionaries(raw: RawTables, featured: DataFrame | None = None) -> DataFrame:
-    featured = featured if featured is not None else featured_events(raw)
-    return build_dictionaries(dictionary_values(featured, raw.item_properties()))
+def id_dictionaries(props: DataFrame, featured: DataFrame) -> DataFrame:
+    return build_dictionaries(dictionary_values(featured, props))
 
 
 # Jobs -----------------------------------------------------------------------
@@ -133,7 +132,8 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the user, item, category and parent dictionaries."""
-    return write_table(id_dictionaries(RawTables(spark, data_dir)), "id_dictionaries")
+    raw = RawTables(spark, data_dir)
+    return write_table(id_dictionaries(raw.item_properties(), featured_events(raw)), "id_dictionaries")
 
 
 # Reference SQL --------------------------------------------------------------
