@@ -141,14 +141,18 @@ FROM rows
 
 REQUEST_USERS_SQL = "SELECT DISTINCT user_id FROM rec_requests"
 
-OFFLINE_RECS_SQL = f"""
-WITH p AS ({RANK_PER_USER_SQL}), pop AS ({TOP_POPULAR_SQL}), u AS ({REQUEST_USERS_SQL})
+def _offline_sql(users_sql: str) -> str:
+    return f"""
+WITH p AS ({RANK_PER_USER_SQL}), pop AS ({TOP_POPULAR_SQL}), u AS ({users_sql})
 SELECT u.user_id, p.rank, p.item_id, 'personal' AS source FROM u JOIN p USING (user_id) WHERE p.rank <= 10
 UNION ALL
 SELECT u.user_id, pop.rank, pop.item_id, 'default' FROM u, pop
 WHERE pop.rank <= 10 AND u.user_id NOT IN (SELECT user_id FROM p)
 """
 
+
+OFFLINE_RECS_SQL = _offline_sql(REQUEST_USERS_SQL)
+
 SERVING_STATS_SQL = f"""
 WITH r AS (SELECT DISTINCT request_id, user_id FROM rec_requests
            WHERE endpoint IN ('/recommendations', '/recommendations_offline')),
@@ -177,7 +181,7 @@ WHERE rank <= 3 AND item_id_init IN (SELECT item_id FROM live_events)
 """
 
 
-def _recent_sql(k: int) -> str:
+def recent_sql(k: int) -> str:
     return f"""
 SELECT user_id, CAST(position AS INTEGER) AS position, item_id FROM (
   SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC) AS position
@@ -186,12 +190,12 @@ SELECT user_id, CAST(position AS INTEGER) AS position, item_id FROM (
 """
 
 
-RECENT_ITEMS_SQL = _recent_sql(10)
+RECENT_ITEMS_SQL = recent_sql(10)
 
 
 def _online_sql(k: int) -> str:
     return f"""
-WITH r AS ({_recent_sql(k)}), n AS ({NEIGHBOURS_SQL}),
+WITH r AS ({recent_sql(k)}), n AS ({NEIGHBOURS_SQL}),
 e AS (SELECT r.user_id, n.item_id_sim AS item_id, n.score, r.position, n.rank AS nrank
       FROM r JOIN n ON n.item_id_init = r.item_id WHERE n.rank <= {k}),
 b AS (SELECT user_id, item_id, score, position, nrank,
@@ -207,10 +211,12 @@ SELECT user_id, rank, item_id, score FROM (
 
 ONLINE_RECS_SQL = _online_sql(10)
 
-BLEND_RECS_SQL = f"""
-WITH o AS (SELECT user_id, rank, item_id FROM ({OFFLINE_RECS_SQL})),
+def blend_sql(users_sql: str) -> str:
+    """Blended lists (k = 10) of the users listed by `users_sql`."""
+    return f"""
+WITH o AS (SELECT user_id, rank, item_id FROM ({_offline_sql(users_sql)})),
 n AS (SELECT user_id, rank, item_id FROM ({ONLINE_RECS_SQL})
-      WHERE user_id IN (SELECT user_id FROM rec_requests)),
+      WHERE user_id IN (SELECT user_id FROM ({users_sql}))),
 m AS (SELECT COALESCE(o.user_id, n.user_id) AS user_id, COALESCE(o.rank, n.rank) AS rank,
              CASE WHEN o.item_id IS NOT NULL AND n.item_id IS NOT NULL
                   THEN CASE WHEN COALESCE(o.rank, n.rank) % 2 = 0 THEN n.item_id ELSE o.item_id END
@@ -222,6 +228,11 @@ SELECT user_id, rank, item_id FROM (
 ) WHERE rank <= 10
 """
 
+
+BLEND_RECS_SQL = blend_sql(REQUEST_USERS_SQL)
+LIVE_USERS_SQL = "SELECT DISTINCT user_id FROM live_events"
+RECOMMENDATIONS_STREAM_SQL = blend_sql(LIVE_USERS_SQL)
+
 SERVE_RECOMMENDATIONS_SQL = f"""
 WITH req AS (SELECT DISTINCT request_id, user_id, ts, k FROM rec_requests
              WHERE endpoint = '/recommendations' AND k >= 1),
