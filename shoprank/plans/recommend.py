@@ -3,6 +3,8 @@ lists for the logged users, and batch answers to the logged requests."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +36,20 @@ class Delivery:
         return rows.select("user_id", "item_id", stand_in_score().alias("score"))
 
     def personal(self) -> DataFrame:
+        return self._personal
+
+    @cached_property
+    def _personal(self) -> DataFrame:
         return ranking.rank_per_user(self.scored_candidates())
 
     def request_users(self) -> DataFrame:
         return self.raw.rec_requests().select("user_id").distinct()
 
     def neighbours(self) -> DataFrame:
+        return self._neighbours
+
+    @cached_property
+    def _neighbours(self) -> DataFrame:
         return delivery.stand_in_neighbours(item_attributes(self.raw.item_properties()))
 
     def live(self) -> DataFrame:

@@ -81,7 +81,7 @@ def test_ranker_finds_planted_signal_and_reloads(spark):
     rows = []
     for i in range(600):
         hour = int(rng.integers(0, 24))
-        rows.append((int(rng.integers(0, 40)), int(rng.integers(0, 10)), int(rng.integers(0, 2)),
+        rows.append((int(rng.integers(0, 300)), int(rng.integers(0, 120)), int(rng.integers(0, 2)),
                      int(rng.integers(0, 2)), int(rng.integers(0, 7)), int(rng.integers(1, 29)), hour,
                      float(rng.random()), float(rng.random()), int(rng.integers(1, 9)), float(rng.random()),
                      float(rng.random()), int(hour >= 18)))
