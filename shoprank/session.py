@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -42,6 +44,15 @@ def build_session(master: str | None = None, app_name: str = "shoprank",
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 200 * 1024 ** 2,
+                           minimum: int = 8) -> int:
+    """Initial shuffle partition count for an input of `input_bytes`: about one
+    partition per `target_bytes`, so the largest shuffles fit in executor
+    memory without spilling; adaptive execution then coalesces small ones.
+    100 TB of input gives about 500,000."""
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

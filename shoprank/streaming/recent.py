@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +28,41 @@ OUTPUT_SCHEMA = "user_id long, position int, item_id long"
 RECENT_COLUMNS = "user_id long, position int, item_id long"
 
 
+def newest_unique(entries: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, int]]:
+    """The `size` newest (time, event_id, item) entries, one per event_id."""
+    kept, seen = [], set()
+    for entry in sorted(entries, reverse=True):
+        if entry[1] not in seen:
+            seen.add(entry[1])
+            kept.append(entry)
+            if len(kept) == size:
+                break
+    return kept
+
+
 def _update_store(size: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user,) = key
-        ids, times, items = ([], [], []) if not state.exists else [list(x) for x in state.get]
-        known = dict(zip(ids, zip(times, items)))
+        store = []
+        if state.exists:
+            ids, times, items = state.get
+            store = list(zip(times, ids, items))
         for pdf in batches:
-            for eid, t, item in zip(pdf["event_id"], pdf["t"], pdf["item_id"]):
-                known.setdefault(int(eid), (int(t), int(item)))
-        newest = sorted(known.items(), key=lambda kv: (kv[1][0], kv[0]), reverse=True)[:size]
-        state.update(([e for e, _ in newest], [v[0] for _, v in newest], [v[1] for _, v in newest]))
-        yield pd.DataFrame({"user_id": [user] * len(newest),
-                            "position": list(range(1, len(newest) + 1)),
-                            "item_id": [v[1] for _, v in newest]})
+            t = pdf["t"].to_numpy(np.int64)
+            e = pdf["event_id"].to_numpy(np.int64)
+            i = pdf["item_id"].to_numpy(np.int64)
+            if len(t) > 4 * size:
+                # a busy user's chunk: collapse replays and pre-select the
+                # newest rows in NumPy before the small Python merge
+                _, first = np.unique(e, return_index=True)
+                t, e, i = t[first], e[first], i[first]
+                top = np.lexsort((e, t))[::-1][:size]
+                t, e, i = t[top], e[top], i[top]
+            store = newest_unique(store + list(zip(t.tolist(), e.tolist(), i.tolist())), size)
+        state.update(([x[1] for x in store], [x[0] for x in store], [x[2] for x in store]))
+        yield pd.DataFrame({"user_id": [user] * len(store),
+                            "position": list(range(1, len(store) + 1)),
+                            "item_id": [x[2] for x in store]})
     return update
 
 

@@ -46,7 +46,11 @@ def start_recommendations(spark: SparkSession, source: str, inputs: StaticInputs
     store = recent_store(live_stream(spark, source, files_per_batch))
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        write_batch(inputs.refresh(changed), out, batch_id)
+        changed.persist()
+        try:
+            write_batch(inputs.refresh(changed), out, batch_id)
+        finally:
+            changed.unpersist()
 
     return (store.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(each_batch).trigger(availableNow=True).start())
