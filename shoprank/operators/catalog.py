@@ -57,9 +57,15 @@ def item_attributes(props: DataFrame) -> DataFrame:
     its latest availability and its latest category parsed as an integer
     (unparsable or missing -> 0)."""
     p = conform_properties(props)
-    return (p.groupBy("item_id")
-            .agg(latest_value("available").alias("available"),
-                 latest_value("categoryid").alias("category_text"))
+    # The catalogue is a hash aggregate over all rows; only the two wanted
+    # properties (a filter that reaches the scan) go through the sort-based
+    # latest-value aggregate.  Both sides come out hash-partitioned by item,
+    # so the join needs no further shuffle.
+    items = p.select("item_id").distinct()
+    wanted = p.where(F.col("property").isin("available", "categoryid") & F.col("value").isNotNull())
+    latest = wanted.groupBy("item_id").agg(latest_value("available").alias("available"),
+                                           latest_value("categoryid").alias("category_text"))
+    return (items.join(latest, "item_id", "left")
             .withColumn("categoryid", F.coalesce(parse_integer("category_text"), F.lit(0).cast("bigint")))
             .drop("category_text"))
 

@@ -138,13 +138,15 @@ def offline_for_requests(requests: DataFrame, personal: DataFrame, popular: Data
     (user_id, rank), so a user with many requests or a very long list only
     ever meets one personal row per position.
     """
-    has_list = personal.where(F.col("rank") == 1).select("user_id", F.lit(True).alias("_listed"))
-    tagged = requests.join(has_list, "user_id", "left")
+    lengths = personal.groupBy("user_id").agg(F.max("rank").alias("_length"))
+    tagged = requests.join(lengths, "user_id", "left").withColumn("_listed", F.col("_length").isNotNull())
+    # a request never expands past its user's list, however large its k
+    last = F.least(F.col("k"), F.col("_length"))
     positions = (tagged.where(F.col("_listed"))
-                 .select("request_id", "user_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("rank")))
+                 .select("request_id", "user_id", F.explode(F.sequence(F.lit(1), last)).alias("rank")))
     known = positions.join(personal.select("user_id", "rank", "item_id"), ["user_id", "rank"])
     pop = popular_array(popular, F.lit(None))
-    fallback = (tagged.where(F.col("_listed").isNull())
+    fallback = (tagged.where(~F.col("_listed"))
                 .select("request_id", "k", F.inline(pop)).where(F.col("rank") <= F.col("k")))
     return (known.select("request_id", F.col("rank").cast("int"), "item_id")
             .unionByName(fallback.select("request_id", F.col("rank").cast("int"), "item_id")))
