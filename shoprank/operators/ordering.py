@@ -24,21 +24,12 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
-                name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add `name` = 1, 2, ... within each group in `order_by` order.
-
-    Rows equal in every order key get consecutive numbers in any order.  The
-    range-partitioned rows are checkpointed so the partition each row landed
-    in stays fixed if tasks are re-run.
-    """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = list(group_by)
-    order_cols = _cols(order_by)
-    tie = F.monotonically_increasing_id()
-    tagged = (df.withColumn("_tie", tie)
+def _number_by_ranges(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str,
+                      n: int) -> DataFrame:
+    """Range-partition on (group, order), number each slice, add the counts of
+    the group's rows in earlier slices.  The tagged rows are checkpointed so
+    the slice each row landed in stays fixed if tasks are re-run."""
+    tagged = (df.withColumn("_tie", F.monotonically_increasing_id())
               .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols, F.col("_tie"))
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
@@ -54,6 +45,45 @@ def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
             .drop("_tie", "_part", "_local", "_offset"))
 
 
+# A group up to this many rows is numbered inside one task.
+HOT_GROUP_ROWS = 1_000_000
+
+
+def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
+                name: str = "rank", partitions: int | None = None,
+                hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add `name` = 1, 2, ... within each group in `order_by` order.
+
+    Rows equal in every order key get consecutive numbers in any order.
+    A group holding more than both `hot_rows` rows and 1/partitions of all
+    rows is numbered by range partitioning, spread over many tasks; fewer
+    than `partitions` groups can qualify, so their keys are a bounded
+    broadcast.  Every other group fits in one task and gets a plain window.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group_cols = list(group_by)
+    order_cols = _cols(order_by)
+    if not group_cols:
+        return _number_by_ranges(df, group_cols, order_cols, name, n)
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.agg(F.sum("_rows")).scalar()
+    hot = sizes.where((F.col("_rows") * F.lit(n) > total) & (F.col("_rows") > F.lit(hot_rows))) \
+        .select(*group_cols)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(name, F.row_number().over(
+            Window.partitionBy(*group_cols).orderBy(*order_cols)).cast("int"))
+    # fewer than n groups can each hold more than 1/n of the rows; the limit
+    # only guards the broadcast (a group left out would still be numbered
+    # correctly by the window path)
+    hot = F.broadcast(hot.limit(n))
+    cold = df.join(hot, group_cols, "left_anti").withColumn(
+        name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)).cast("int"))
+    heavy = _number_by_ranges(df.join(hot, group_cols, "left_semi"), group_cols, order_cols, name, n)
+    return cold.unionByName(heavy.select(*cold.columns))
+
+
 def first_n_per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence, n,
                       name: str = "rank") -> DataFrame:
     """Rows with row_number() <= n per group, numbered in `name`.
