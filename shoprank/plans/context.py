@@ -65,6 +65,11 @@ class Research:
     def dictionaries(self) -> DataFrame:
         return id_dictionaries(self.properties, self.featured)
 
+    @cached_property
+    def code_dictionaries(self) -> DataFrame:
+        """The dictionaries the candidate codes use (categories and parents)."""
+        return id_dictionaries(self.properties, self.featured, ("categoryid", "parentid"))
+
     @cached_property
     def train_features(self) -> DataFrame:
         return user_features(self.retrain.train)
@@ -72,12 +77,12 @@ class Research:
     @cached_property
     def training_candidates(self) -> DataFrame:
         rows = cand.training_rows(self.retrain.labels, self.seed)
-        coded = cand.with_codes(rows, self.dictionaries)
+        coded = cand.with_codes(rows, self.code_dictionaries)
         return cand.with_history(coded, self.retrain.train).select(*CANDIDATE_COLUMNS)
 
     @cached_property
     def ranking_candidates(self) -> DataFrame:
         history = self.retrain.history
         rows = cand.ranking_rows(history, self.retrain.holdout)
-        coded = cand.with_codes(rows, self.dictionaries)
+        coded = cand.with_codes(rows, self.code_dictionaries)
         return cand.with_history(coded, history).select(*CANDIDATE_COLUMNS)

@@ -105,7 +105,7 @@ class Retrain:
     def split(self) -> None:
         r = self.research()
         self.write("id_dictionaries", r.dictionaries)
-        r.dictionaries = self.read("id_dictionaries")
+        r.dictionaries = r.code_dictionaries = self.read("id_dictionaries")
         self.write("training_candidates", r.training_candidates)
         self.write("ranking_candidates", r.ranking_candidates)
 

@@ -71,16 +71,30 @@ def matrix_cells(train: DataFrame) -> DataFrame:
             .where(F.col("weight") > 0))
 
 
-def dictionary_values(featured: DataFrame, props: DataFrame) -> DataFrame:
-    def values(name: str) -> DataFrame:
-        return featured.select(F.lit(name).alias("dictionary"), F.col(name).cast("bigint").alias("value"))
-    items = conform_properties(props).select(F.lit("item_id").alias("dictionary"),
-                                             F.col("item_id").alias("value"))
-    return values("user_id").unionByName(values("categoryid")).unionByName(values("parentid")).unionByName(items)
-
-
-def id_dictionaries(props: DataFrame, featured: DataFrame) -> DataFrame:
-    return build_dictionaries(dictionary_values(featured, props))
+DICTIONARIES = ("user_id", "categoryid", "parentid", "item_id")
+
+
+def dictionary_values(featured: DataFrame, props: DataFrame, names=DICTIONARIES) -> DataFrame:
+    """(dictionary, value) rows: users, categories and parents from the
+    featured events, items from the property log."""
+    parts = []
+    for name in names:
+        if name == "item_id":
+            parts.append(conform_properties(props).select(F.lit(name).alias("dictionary"),
+                                                          F.col("item_id").alias("value")))
+        else:
+            parts.append(featured.select(F.lit(name).alias("dictionary"),
+                                         F.col(name).cast("bigint").alias("value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def id_dictionaries(props: DataFrame, featured: DataFrame, names=DICTIONARIES) -> DataFrame:
+    """Dense codes per dictionary; each dictionary is numbered on its own, so a
+    subset of names yields the same codes as the full set."""
+    return build_dictionaries(dictionary_values(featured, props, names))
 
 
 # Jobs -----------------------------------------------------------------------
