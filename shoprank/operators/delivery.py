@@ -20,10 +20,10 @@ STAND_IN_REACH = 3
 STORE_SIZE = 11
 
 
-def popular_array(popular: DataFrame, k) -> Column:
-    """The popular list (at most its fixed length) as one sorted array of
-    (rank, item_id), a scalar subquery evaluated once."""
-    top = popular.where(F.col("rank") <= k) if not isinstance(k, Column) else popular
+def popular_array(popular: DataFrame, k: int | None = None) -> Column:
+    """The popular list (first k entries, or all of its fixed length) as one
+    sorted array of (rank, item_id), a scalar subquery evaluated once."""
+    top = popular.where(F.col("rank") <= k) if k is not None else popular
     return top.agg(F.sort_array(F.collect_list(F.struct("rank", "item_id")))).scalar()
 
 
@@ -145,7 +145,7 @@ def offline_for_requests(requests: DataFrame, personal: DataFrame, popular: Data
     positions = (tagged.where(F.col("_listed"))
                  .select("request_id", "user_id", F.explode(F.sequence(F.lit(1), last)).alias("rank")))
     known = positions.join(personal.select("user_id", "rank", "item_id"), ["user_id", "rank"])
-    pop = popular_array(popular, F.lit(None))
+    pop = popular_array(popular)
     fallback = (tagged.where(~F.col("_listed"))
                 .select("request_id", "k", F.inline(pop)).where(F.col("rank") <= F.col("k")))
     return (known.select("request_id", F.col("rank").cast("int"), "item_id")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 def split_at(df: DataFrame, cutoff, label: str = "split", names=("train", "test"),
              ts: str = "timestamp") -> DataFrame:
-    """Label rows `names[0]` when ts < cutoff, else `names[1]` (NULL time included)."""
+    """Label rows `names[0]` when ts < cutoff, else `names[1]` (NULL time
+    included).  Give a time-zone-aware datetime; a naive one is read in the
+    Python process's local zone."""
     cut = F.lit(cutoff) if isinstance(cutoff, datetime) else cutoff
     before = F.coalesce(F.col(ts) < cut, F.lit(False))
     return df.withColumn(label, F.when(before, F.lit(names[0])).otherwise(F.lit(names[1])))

@@ -3,7 +3,7 @@ id dictionaries."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from shoprank.sources.readers import RawTables
 from shoprank.sources.tables import table_path, write_table
 
 # The research's fixed split date (UTC).
-RESEARCH_CUTOFF = datetime(2015, 9, 1)
+RESEARCH_CUTOFF = datetime(2015, 9, 1, tzinfo=timezone.utc)
 # The retraining job's test period and, inside it, the holdout at its end.
 TEST_DAYS = 30
 HOLDOUT_DAYS = 3

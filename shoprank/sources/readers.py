@@ -71,6 +71,10 @@ class RawTables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        # every time in the inputs is UTC; calendar parts and minute
+        # truncation are computed in the session zone, so it must be UTC
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -1,6 +1,6 @@
 """Declared schemas of the raw inputs and of the tables the jobs hand over."""
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, FloatType,
+from pyspark.sql.types import (ArrayType, DoubleType, FloatType,
                                IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -92,4 +92,4 @@ RAW_TABLES = {
 
 __all__ = ["SHOP_EVENTS", "ITEM_PROPERTIES", "CATEGORY_TREE", "LIVE_EVENTS",
            "REC_REQUESTS", "EMBEDDINGS", "EVENTS_TABLE", "PROPERTIES_TABLE",
-           "FEATURED_EVENTS", "RAW_TABLES", "BooleanType"]
+           "FEATURED_EVENTS", "RAW_TABLES"]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoprank.operators import ranker, similarity
-from shoprank.plans import models, retrain
+from shoprank.plans import retrain
 from shoprank.sources.readers import RawTables
 
 

@@ -3,9 +3,8 @@ restarts.  Landing files are made by the test from the small data set."""
 
 import os
 import tempfile
-from datetime import datetime, timedelta
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoprank.operators import delivery
@@ -19,8 +18,7 @@ from shoprank.streaming import traffic as stream_traffic
 
 def land(df, folder, table, parts, order_col):
     """Write `df` as `parts` numbered landing files cut along `order_col`."""
-    bounded = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    bounded = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     for i in range(1, parts + 1):
         bounded.where(F.col("_part") == i).drop("_part").coalesce(1) \
             .write.parquet(os.path.join(folder, f"{table}-{i:05d}.parquet"))
