@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprank.operators.ordering import first_n_per_group, number_rows
+from shoprank.operators.ordering import first_n_per_group, number_rows, running_sum
 
 # Neighbours on each side of an item in the stand-in neighbour table.
 STAND_IN_REACH = 3
@@ -158,28 +158,27 @@ def recent_as_of(requests: DataFrame, events: DataFrame, store: int = STORE_SIZE
     position, item_id); copies of an event (same event_id) count once.
 
     Instead of pairing every request with every earlier event of its user,
-    events are numbered per user in time order (seq), and the number of
-    events a request can see is its rank among the user's events and
-    requests together minus its rank among the requests alone.  The request
-    then joins exactly its last events by (user_id, seq).
+    events and requests are merged into one time-ordered stream per user
+    (events first at equal times) and a running count of events numbers
+    each event (seq) and tells each request how many events it can see.  A
+    request then joins exactly its last events by (user_id, seq).
     """
     ev = events.dropDuplicates(["event_id"]).select("event_id", "user_id", "item_id", "ts")
-    seq = number_rows(ev, ["user_id"], [F.col("ts").asc(), F.col("event_id").asc()], "seq")
-    both = (ev.select("user_id", "ts", F.lit(0).alias("kind"), F.col("event_id").alias("id"))
-            .unionByName(requests.select("user_id", "ts", F.lit(1).alias("kind"), F.col("request_id").alias("id"))))
-    in_both = number_rows(both, ["user_id"], [F.col("ts").asc(), F.col("kind").asc(), F.col("id").asc()], "_all") \
-        .where(F.col("kind") == 1).select(F.col("id").alias("request_id"), "_all")
-    in_requests = number_rows(requests.select("request_id", "user_id", "ts"), ["user_id"],
-                              [F.col("ts").asc(), F.col("request_id").asc()], "_req") \
-        .select("request_id", "_req")
-    seen = (requests.join(in_both, "request_id").join(in_requests, "request_id")
-            .withColumn("_seen", F.col("_all") - F.col("_req")))
-    n = F.least(F.col("k"), F.lit(store), F.col("_seen"))
+    merged = (ev.select("user_id", "ts", F.lit(0).alias("kind"), F.col("event_id").alias("id"), "item_id")
+              .unionByName(requests.select("user_id", "ts", F.lit(1).alias("kind"),
+                                           F.col("request_id").alias("id"),
+                                           F.lit(None).cast("bigint").alias("item_id"))))
+    counted = running_sum(merged, ["user_id"], [F.col("ts").asc(), F.col("kind").asc(), F.col("id").asc()],
+                          (F.col("kind") == 0).cast("int"), "seen")
+    seq = counted.where(F.col("kind") == 0).select("user_id", F.col("seen").alias("seq"), "item_id")
+    seen = (counted.where(F.col("kind") == 1).select(F.col("id").alias("request_id"), "seen")
+            .join(requests.select("request_id", "user_id", "k"), "request_id"))
+    n = F.least(F.col("k"), F.lit(store), F.col("seen"))
     probes = (seen.where(n >= 1)
-              .select("request_id", "user_id", "k", "_seen",
+              .select("request_id", "user_id", "k", "seen",
                       F.explode(F.sequence(F.lit(1).cast("bigint"), n.cast("bigint"))).alias("position")))
-    probes = probes.withColumn("seq", (F.col("_seen") - F.col("position") + 1).cast("int"))
-    return (probes.join(seq.select("user_id", "seq", "item_id"), ["user_id", "seq"])
+    probes = probes.withColumn("seq", F.col("seen") - F.col("position") + 1)
+    return (probes.join(seq, ["user_id", "seq"])
             .select("request_id", "k", F.col("position").cast("int"), "item_id"))
 
 

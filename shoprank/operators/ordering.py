@@ -1,9 +1,9 @@
 """Ordering primitives that hold up when one group holds a large share of rows.
 
-* `number_rows` is `row_number()` within groups computed without sending a
-  group to a single task: rows are range-partitioned on (group, order), each
-  partition numbers its own slice and adds the count of the group's rows in
-  earlier partitions.  A group of any size is spread over many tasks.
+* `running_sum` / `number_rows` are running totals and `row_number()` within
+  groups computed without sending a group to a single task: a hot group's
+  rows are range-partitioned on (group, order), each partition sums its own
+  slice and adds the totals of the group's earlier slices.
 * `first_n_per_group` keeps the first n rows per group; Spark plans it as a
   `WindowGroupLimit`, which cuts every group to n rows before the shuffle.
 * `replicate` turns (row, count) back into count copies, expanding large counts
@@ -24,39 +24,39 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def _number_by_ranges(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str,
-                      n: int) -> DataFrame:
-    """Range-partition on (group, order), number each slice, add the counts of
-    the group's rows in earlier slices.  The tagged rows are checkpointed so
-    the slice each row landed in stays fixed if tasks are re-run."""
-    tagged = (df.withColumn("_tie", F.monotonically_increasing_id())
+def _running_by_ranges(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str,
+                       n: int, value: Column) -> DataFrame:
+    """Range-partition on (group, order), take running sums of `value` within
+    each slice, and add the group's sums of earlier slices.  The tagged rows
+    are checkpointed so the slice each row landed in stays fixed if tasks
+    are re-run."""
+    tagged = (df.withColumn("_tie", F.monotonically_increasing_id()).withColumn("_value", value)
               .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols, F.col("_tie"))
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    local = tagged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order_cols, "_tie")))
-    sizes = tagged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    upto = (Window.partitionBy("_part", *group_cols).orderBy(*order_cols, "_tie")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = tagged.withColumn("_local", F.sum("_value").over(upto))
+    sizes = tagged.groupBy("_part", *group_cols).agg(F.sum("_value").alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", *group_cols,
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (local.join(offsets, ["_part", *group_cols])
-            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-            .drop("_tie", "_part", "_local", "_offset"))
+            .withColumn(name, F.col("_local") + F.col("_offset"))
+            .drop("_tie", "_value", "_part", "_local", "_offset"))
 
 
-# A group up to this many rows is numbered inside one task.
+# A group up to this many rows is handled inside one task.
 HOT_GROUP_ROWS = 1_000_000
 
 
-def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
-                name: str = "rank", partitions: int | None = None,
-                hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Add `name` = 1, 2, ... within each group in `order_by` order.
+def running_sum(df: DataFrame, group_by: Sequence[str], order_by: Sequence, value,
+                name: str, partitions: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add `name` = the running sum of `value` (a non-negative integer column)
+    within each group in `order_by` order, the current row included.
 
-    Rows equal in every order key get consecutive numbers in any order.
     A group holding more than both `hot_rows` rows and 1/partitions of all
-    rows is numbered by range partitioning, spread over many tasks; fewer
+    rows is handled by range partitioning, spread over many tasks; fewer
     than `partitions` groups can qualify, so their keys are a bounded
     broadcast.  Every other group fits in one task and gets a plain window.
     """
@@ -65,25 +65,36 @@ def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_by)
     order_cols = _cols(order_by)
+    value = F.col(value) if isinstance(value, str) else value
     if not group_cols:
-        return _number_by_ranges(df, group_cols, order_cols, name, n)
+        return _running_by_ranges(df, group_cols, order_cols, name, n, value)
+    upto = (Window.partitionBy(*group_cols).orderBy(*order_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
     total = sizes.agg(F.sum("_rows")).scalar()
     hot = sizes.where((F.col("_rows") * F.lit(n) > total) & (F.col("_rows") > F.lit(hot_rows))) \
         .select(*group_cols)
     if hot.limit(1).count() == 0:
-        return df.withColumn(name, F.row_number().over(
-            Window.partitionBy(*group_cols).orderBy(*order_cols)).cast("int"))
+        return df.withColumn(name, F.sum(value).over(upto))
     # fewer than n groups can each hold more than 1/n of the rows; the limit
-    # only guards the broadcast (a group left out would still be numbered
+    # only guards the broadcast (a group left out would still be handled
     # correctly by the window path)
     hot = F.broadcast(hot.limit(n))
-    cold = df.join(hot, group_cols, "left_anti").withColumn(
-        name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)).cast("int"))
-    heavy = _number_by_ranges(df.join(hot, group_cols, "left_semi"), group_cols, order_cols, name, n)
+    cold = df.join(hot, group_cols, "left_anti").withColumn(name, F.sum(value).over(upto))
+    heavy = _running_by_ranges(df.join(hot, group_cols, "left_semi"), group_cols, order_cols, name, n, value)
     return cold.unionByName(heavy.select(*cold.columns))
 
 
+def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
+                name: str = "rank", partitions: int | None = None,
+                hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add `name` = 1, 2, ... within each group in `order_by` order (rows
+    equal in every order key get consecutive numbers in any order), without
+    sending a hot group to one task; see `running_sum`."""
+    out = running_sum(df, group_by, order_by, F.lit(1), name, partitions, hot_rows)
+    return out.withColumn(name, F.col(name).cast("int"))
+
+
 def first_n_per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence, n,
                       name: str = "rank") -> DataFrame:
     """Rows with row_number() <= n per group, numbered in `name`.
