@@ -67,6 +67,18 @@ def build_similar_items(spark: SparkSession, data_dir: str, n: int = NEIGHBOURS,
     return write_table(similarity.exact_similar(vectors, n), "similar_items")
 
 
+def factor_online_recs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Online lists from the factorisation's neighbour table, the table the
+    similar-item service serves: each user's recent live items, their
+    cosine neighbours (rank <= k), best score per item, first k."""
+    from shoprank.operators import delivery
+
+    r = Research(spark, data_dir)
+    vectors = similarity.usable_vectors(item_factors(r), "item_id", "features")
+    neighbours = materialize(similarity.exact_similar(vectors, NEIGHBOURS), "factor-neighbours")
+    return delivery.online_recs(delivery.recent_items(r.raw.live_events(), k), neighbours, k)
+
+
 class RankerJob:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, trees: int = RANKER_TREES,
                  research: Research | None = None):

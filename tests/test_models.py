@@ -118,3 +118,23 @@ def test_retraining_resumes_to_same_tables(spark, small_dir):
     for table in ("featured_events", "ranking_candidates", "id_dictionaries"):
         a, b = second.read(table), uninterrupted.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_factor_online_lists_are_ranked_sets_of_neighbours(spark, small_dir):
+    from shoprank.plans import models
+
+    recs = models.factor_online_recs(spark, small_dir)
+    per_user = recs.groupBy("user_id").agg(F.count("*").alias("c"), F.max("rank").alias("m"),
+                                           F.count_distinct("item_id").alias("d"))
+    assert per_user.where("c != m OR c != d OR m > 10").count() == 0
+    scores = recs.select("score").toPandas().score
+    assert ((scores >= -1) & (scores <= 1)).all()
+
+
+def test_trained_ranker_report_has_both_recommenders(spark, small_dir):
+    from shoprank.plans import evaluate
+
+    rows = {r.recommender: r for r in evaluate.ranker_metrics_report(spark, small_dir).collect()}
+    assert set(rows) == {"top_popular", "ranker"}
+    r = rows["ranker"]
+    assert 0 <= r.precision_5 <= 1 and 0 <= r.recall_5 <= 1 and 0 <= r.novelty_5 <= 1 and r.coverage >= 0
