@@ -26,8 +26,8 @@ class Delivery:
     """Inputs of the delivery jobs over one data set.  Personal lists use the
     deterministic stand-in score, so every list downstream is reproducible."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.research = Research(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, research: Research | None = None):
+        self.research = research or Research(spark, data_dir)
         self.raw = self.research.raw
 
     def scored_candidates(self) -> DataFrame:
