@@ -58,3 +58,39 @@ def test_publish_replaces_without_deleting(spark):
     publish(spark.createDataFrame([(2,), (3,)], "x int"), path)
     assert sorted(r.x for r in read_published(spark, path).collect()) == [2, 3]
     assert len([p for p in os.listdir(path) if p.startswith("version=")]) == 2
+
+
+def test_csv_hand_over_round_trips_and_checks_its_header(spark):
+    from datetime import datetime
+
+    from pyspark.sql.types import StructType
+
+    from shoprank.sources.exchange import read_csv_table, write_csv
+    from shoprank.sources.readers import read_csv
+
+    schema = "timestamp timestamp, user_id long, rating double"
+    rows = [(datetime(2015, 9, 1, 3, 0), 7, 0.123456789012345), (None, 8, None)]
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
+    write_csv(spark.createDataFrame(rows, schema), path)
+    back = read_csv_table(spark, path, StructType.fromDDL(schema)).orderBy("user_id").collect()
+    assert [tuple(r) for r in back] == rows
+    other = os.path.join(tempfile.mkdtemp(prefix="csv-"), "x")
+    spark.createDataFrame([(1, 2)], "a long, b long").write.option("header", True).csv(other)
+    with pytest.raises(SchemaMismatch, match="header"):
+        read_csv(spark, other, StructType.fromDDL("a long, c long"))
+
+
+def test_metrics_objects_are_one_json_object_per_row(spark):
+    import json
+
+    from shoprank.sources.exchange import write_json_objects
+    from shoprank.sources.tables import latest_version
+
+    path = os.path.join(tempfile.mkdtemp(prefix="json-"), "m")
+    df = spark.createDataFrame([("ranker", 0.5), ("top_popular", 0.25)], "recommender string, recall_5 double")
+    write_json_objects(df, path)
+    version, fmt = latest_version(spark, path)
+    folder = os.path.join(path, f"version={version}")
+    lines = [line for f in sorted(os.listdir(folder)) if f.endswith(".json")
+             for line in open(os.path.join(folder, f)).read().splitlines() if line]
+    assert fmt == "json" and sorted(json.loads(line)["recommender"] for line in lines) == ["ranker", "top_popular"]
