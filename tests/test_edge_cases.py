@@ -172,3 +172,16 @@ def test_latency_histogram_and_mean(spark):
     got = [(r.le, r["count"]) for r in monitoring.latency_histogram(req).collect()]
     assert got == [("0.1", 2), ("0.5", 3), ("1", 3), ("3", 4), ("5", 4), ("10", 4), ("+Inf", 5)]
     assert monitoring.mean_latency(req).first().mean_seconds == pytest.approx(2.89)
+
+
+def test_set_novelty_counts_a_seen_item_once(spark):
+    recs = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (1, 3, 3)], "user_id long, item_id long, rank int")
+    train = spark.createDataFrame([(1, 1)] * 5, "user_id long, item_id long")
+    assert evaluation.novelty(recs, train, 5, distinct=True).first().novelty_5 == pytest.approx(2 / 3)
+
+
+def test_partition_count_for_large_inputs():
+    from shoprank.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // (200 * 1024 ** 2)
