@@ -35,6 +35,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4  # what three segments and two-error keys cover
 SEED = 42
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
+_PAIRS = ((0, 1), (0, 2), (1, 2))
 _CHUNK = 1 << 16
 
 
@@ -92,9 +93,10 @@ def _syndrome(words: np.ndarray, generator: int = 0b101011100011) -> np.ndarray:
     return rest
 
 
-def join_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All join keys of the fingerprints: the index of the fingerprint, and the key
-    (which two segments, and a codeword for each)."""
+def join_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All join keys of the fingerprints: the index of the fingerprint, the key (which
+    two segments, and a codeword for each), and whether the codeword is its segment's
+    first (1: of the first segment, 2: of the second, 3: of both)."""
     patterns, counts = golay_keys()
     codewords, sizes = [], []
     for first, width in _SEGMENTS:
@@ -103,13 +105,28 @@ def join_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # a codeword is known by its 12 high bits
         codewords.append(((word[:, None] ^ patterns[syndrome]) >> np.uint32(11)).astype(np.int64))
         sizes.append(counts[syndrome])
-    owners, keys = [], []
-    for pair, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
+    owners, keys, firsts = [], [], []
+    is_first = ((np.arange(6)[:, None] == 0) + 2 * (np.arange(6) == 0)).astype(np.int8)
+    for pair, (i, j) in enumerate(_PAIRS):
         real = (np.arange(6)[None, :, None] < sizes[i][:, None, None]) & (np.arange(6) < sizes[j][:, None, None])
         both = (codewords[i][:, :, None] << 12 | codewords[j][:, None, :]) | pair << 24
         owners.append(np.nonzero(real)[0])
         keys.append(both[real])
-    return np.concatenate(owners), np.concatenate(keys)
+        firsts.append(np.broadcast_to(is_first, real.shape)[real])
+    return np.concatenate(owners), np.concatenate(keys), np.concatenate(firsts)
+
+
+def _once() -> str:
+    """SQL that leaves few of the many keys by which two fingerprints p and q meet: the first two
+    segments with at most two errors, and where a segment is equal in both, its first codeword."""
+    masks = [((1 << width) - 1) << first for first, width in _SEGMENTS]
+    part = [f"(p ^ q) & {mask if mask < 1 << 63 else mask - (1 << 64)}" for mask in masks]
+    errors = [f"bit_count({x})" for x in part]
+    near = [f"{errors[i]} + {errors[j]} <= 2" for i, j in _PAIRS]
+    cases = [" AND ".join([*(f"NOT {near[earlier]}" for earlier in range(pair)), near[pair],
+                           f"(first & 1 = 1 OR ({part[i]}) <> 0)", f"(first & 2 = 2 OR ({part[j]}) <> 0)"])
+             for pair, (i, j) in enumerate(_PAIRS)]
+    return "CASE keys.k >> 24 " + " ".join(f"WHEN {pair} THEN {case}" for pair, case in enumerate(cases)) + " END"
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -133,13 +150,14 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
             values = batch.column(0).to_numpy(zero_copy_only=False)
             for at in range(0, len(values), 4096):
                 part = values[at:at + 4096]
-                owner, key = join_keys(part.view(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int32)), pa.array(part[owner])], ["k", "p"])
+                owner, key, first = join_keys(part.view(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.astype(np.int32)), pa.array(part[owner]), pa.array(first)], ["k", "p", "first"])
 
-    keys = prints.select("_print").mapInArrow(keyed, "k int, p long")
+    keys = prints.select("_print").mapInArrow(keyed, "k int, p long, first byte")
     other = keys.select("k", F.col("p").alias("q"))
-    near = F.expr(f"p < q AND bit_count(p ^ q) <= {int(max_distance)}")
-    return keys.join(other, (keys.k == other.k) & near).select(F.col("p").alias("a"), F.col("q").alias("b")).distinct()
+    near = F.expr(f"p < q AND bit_count(p ^ q) <= {int(max_distance)} AND {_once()}")
+    return keys.alias("keys").join(other.alias("other"), F.expr("keys.k = other.k") & near).select(F.col("p").alias("a"), F.col("q").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
