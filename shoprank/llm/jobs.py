@@ -19,6 +19,8 @@ from shoprank.llm.packing import pack_documents
 from shoprank.llm.pseudonyms import pseudonymise
 from shoprank.llm.quality import judge_quality
 from shoprank.llm.simhash import near_duplicates
+from shoprank.llm.warc import page_index, write_archives
+from shoprank.session import fresh_dir
 
 END_OF_DOCUMENT = 1
 
@@ -57,6 +59,13 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and returns what is read back."""
+    folder = fresh_dir(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return page_index(spark, folder)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of up to 2048 tokens."""
     return with_ids_digest(pack_documents(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"),
