@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoprank.llm.bpe import decode_column, encode_column
 from shoprank.llm.language import fit_language_model, identify_languages
+from shoprank.llm.ngrams import fit_ngram_model, score_documents
 from shoprank.llm.packing import pack_documents
 from shoprank.llm.pseudonyms import pseudonymise
 from shoprank.llm.quality import judge_quality
@@ -90,3 +91,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     return (identify_languages(docs.select("doc_id", "text"), model, score="score")
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents. The model learns from four fifths of them, chosen by a
+    checksum of their id; `held_out` marks the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = fit_ngram_model(docs.where(~held_out))
+    return (score_documents(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                    F.lit(int(model.tokens)).cast("long").alias("train_tokens"), "base_score", "score"))
