@@ -29,7 +29,7 @@ from shoprank.session import fresh_dir
 from shoprank.sources.tables import materialize
 
 _END = xxh64_intdigest(b"\n")  # no word contains it
-_BLOCK_BYTES = 1 << 24
+_BLOCK_BYTES = 5_000_000
 _U8, _F8, _F4 = np.dtype("<u8"), np.dtype("<f8"), np.dtype("<f4")
 
 
