@@ -89,7 +89,7 @@ def tiktoken_parts(ranks: dict[bytes, int]) -> Encoder:
         out: list[bytes] = [b""] * len(parts)
         # words after a space are encoded together, as lines of one text
         plain = [i for i, part in enumerate(parts) if part[0] == " " and "\n" not in part and part[1:2] > " "]
-        ids = np.array(encoding.encode_ordinary("\n".join([parts[i] for i in plain])), np.uint32)
+        ids = encoding.encode_to_numpy("\n".join([parts[i] for i in plain]), disallowed_special=())
         ends = np.append(np.flatnonzero(ids == line), len(ids))
         if len(ends) == len(plain):
             data, at = ids.tobytes(), 0
