@@ -32,7 +32,8 @@ def encode_column(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
                                         pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    # so marked, it runs once however often the column is used
+    return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_column(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -46,7 +47,7 @@ def decode_column(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: s
         if not pieces:
             ranks = parse_ranks(content.value)
             pieces.extend(sorted(ranks, key=ranks.__getitem__))
-        return pa.array([b"".join(map(pieces.__getitem__, row.values.to_pylist())) if row.is_valid else b""
+        return pa.array([b"".join(map(pieces.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b""
                          for row in rows], pa.binary())
 
     return docs.withColumn(decoded, decode(F.col(ids)))

@@ -155,13 +155,13 @@ class RankedMerges:
             open_ = open_[~hit & (there >= 0)]
         return out
 
-    def encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each (non-empty) word."""
-        out: list[np.ndarray] = [None] * len(words)
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each (non-empty) word, as little-endian unsigned 32-bit numbers."""
+        out = [b""] * len(words)
         todo = []
         for i, word in enumerate(words):
             if (whole := self._whole.get(word)) is not None:
-                out[i] = np.array([whole], np.uint32)
+                out[i] = whole.to_bytes(4, "little")
             else:
                 todo.append(i)
         numbers = np.array(todo, np.int64)
@@ -175,9 +175,11 @@ class RankedMerges:
             lowest = np.minimum.reduceat(ranks, starts)
             done = lowest == 1 << 40
             if done.any():
-                for k in np.flatnonzero(done).tolist():
-                    out[numbers[k]] = ids[starts[k]:starts[k] + sizes[k]].astype(np.uint32)
                 stay = np.repeat(~done, sizes)
+                data, at = ids[~stay].astype("<u4").tobytes(), 0
+                for number, end in zip(numbers[done].tolist(), (4 * np.cumsum(sizes[done])).tolist()):
+                    out[number] = data[at:end]
+                    at = end
                 ids, ranks = ids[stay], ranks[stay]
                 numbers, sizes, lowest = numbers[~done], sizes[~done], lowest[~done]
                 if not len(numbers):
@@ -199,10 +201,19 @@ def merged_parts(ranks: dict[bytes, int]) -> Encoder:
     """Encodes parts by `RankedMerges`, each distinct pre-token once a call."""
     merges, split = RankedMerges(ranks), regex.compile(SPLIT_PATTERN)
 
+    def pieces_of(part: str) -> list[str]:
+        # most parts are a space and letters, or have one more sign at the end
+        if part[0] == " ":
+            if part[1:].isalpha():
+                return [part]
+            if part[-1] in ".,|!" and part[1:-1].isalpha():
+                return [part[:-1], part[-1]]
+        return split.findall(part)
+
     def encode(parts: list[str]) -> list[bytes]:
-        pieces = [split.findall(part) for part in parts]
-        distinct = list({piece for row in pieces for piece in row})
-        ids = dict(zip(distinct, [found.tobytes() for found in merges.encode([p.encode() for p in distinct])]))
+        pieces = list(map(pieces_of, parts))
+        distinct = list(set().union(*pieces))
+        ids = dict(zip(distinct, merges.encode([p.encode() for p in distinct])))
         return [b"".join([ids[piece] for piece in row]) for row in pieces]
 
     return encode
