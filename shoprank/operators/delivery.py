@@ -30,7 +30,7 @@ def popular_array(popular: DataFrame, k: int | None = None) -> Column:
 def offline_recs(users: DataFrame, personal: DataFrame, popular: DataFrame, k: int = 10) -> DataFrame:
     """First k personal rows, or the first k popular items for users without a
     personal list (not padded; repeats kept).  `source` tells which."""
-    has_list = personal.where(F.col("rank") == 1).select("user_id")
+    has_list = personal.select("user_id").distinct()
     known = (users.join(personal.where(F.col("rank") <= k), "user_id", "inner")
              .select("user_id", "rank", "item_id", F.lit("personal").alias("source")))
     fallback = (users.join(has_list, "user_id", "left_anti")

@@ -86,7 +86,7 @@ def serving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
     requests = (d.raw.rec_requests().where(F.col("endpoint").isin(*OFFLINE_ENDPOINTS))
                 .dropDuplicates(["request_id"]).select("request_id", "user_id"))
-    listed = d.personal().where(F.col("rank") == 1).select("user_id", F.lit(True).alias("listed"))
+    listed = d.personal().select("user_id").distinct().withColumn("listed", F.lit(True))
     tagged = requests.join(listed, "user_id", "left")
     source = F.when(F.col("listed"), F.lit("personal")).otherwise(F.lit("default"))
     return tagged.groupBy(source.alias("source")).agg(F.count(F.lit(1)).alias("requests"))
