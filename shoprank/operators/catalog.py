@@ -14,9 +14,6 @@ from shoprank.functions.columns import minute_time, parse_integer
 SELECTED_PROPERTIES = ("available", "categoryid", "790", "888", "283", "6",
                        "678", "364", "776", "764", "159", "112")
 
-# Largest category tree broadcast to every task; larger trees are joined by shuffle.
-MAX_BROADCAST_CATEGORIES = 1_000_000
-
 
 def conform_properties(props: DataFrame) -> DataFrame:
     """Rename the raw item id column (`itemid` -> `item_id`)."""
@@ -75,16 +72,9 @@ def catalogue_items(props: DataFrame) -> DataFrame:
     return conform_properties(props).select("item_id").distinct()
 
 
-def tree_for_join(tree: DataFrame) -> DataFrame:
-    """The category tree as a join side; broadcast when its size is within bound."""
-    small = tree.limit(MAX_BROADCAST_CATEGORIES + 1).count() <= MAX_BROADCAST_CATEGORIES
-    side = tree.select("categoryid", "parentid")
-    return F.broadcast(side) if small else side
-
-
 def attach_parent_category(df: DataFrame, tree: DataFrame) -> DataFrame:
     """Add `parentid` of each row's `categoryid`; NULL for roots and unknown categories."""
-    return df.join(tree_for_join(tree), "categoryid", "left")
+    return df.join(tree.select("categoryid", "parentid"), "categoryid", "left")
 
 
 def keep_catalogued(events: DataFrame, catalogue: DataFrame, key: str = "item_id") -> DataFrame:

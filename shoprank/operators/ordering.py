@@ -1,9 +1,8 @@
 """Ordering primitives that hold up when one group holds a large share of rows.
 
-* `running_sum` / `number_rows` are running totals and `row_number()` within
-  groups computed without sending a group to a single task: a hot group's
-  rows are range-partitioned on (group, order), each partition sums its own
-  slice and adds the totals of the group's earlier slices.
+* `running_totals`, `running_sum` and `number_rows` are running sums, running
+  maxima and `row_number()` within groups, computed without sending a group to
+  a single task.
 * `first_n_per_group` keeps the first n rows per group; Spark plans it as a
   `WindowGroupLimit`, which cuts every group to n rows before the shuffle.
 * `replicate` turns (row, count) back into count copies, expanding large counts
@@ -24,74 +23,60 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def _running_by_ranges(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str,
-                       n: int, value: Column) -> DataFrame:
-    """Range-partition on (group, order), take running sums of `value` within
-    each slice, and add the group's sums of earlier slices.  The tagged rows
-    are checkpointed so the slice each row landed in stays fixed if tasks
-    are re-run."""
-    tagged = (df.withColumn("_tie", F.monotonically_increasing_id()).withColumn("_value", value)
-              .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols, F.col("_tie"))
+def running_totals(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
+                   sums: dict[str, Column] | None = None, maxima: dict[str, Column] | None = None,
+                   partitions: int | None = None) -> DataFrame:
+    """Add running sums and running maxima within each group in `order_by`
+    order, the current row included, under the names that `sums` and `maxima` give.
+
+    Rows are range-partitioned on (group, order), so that a group of any size is
+    spread over tasks. Each slice is totalled alone and then raised by the totals of
+    its group's earlier slices. The sliced rows are checkpointed: the slice a row
+    landed in stays fixed if tasks are re-run.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups, order_cols = list(group_by), _cols(order_by)
+    totals = {**{name: (F.sum, value) for name, value in (sums or {}).items()},
+              **{name: (F.max, value) for name, value in (maxima or {}).items()}}
+    sliced = (df.withColumns({"_tie": F.monotonically_increasing_id(),
+                              **{f"_value_{name}": value for name, (_, value) in totals.items()}})
+              .repartitionByRange(n, *[F.col(g) for g in groups], *order_cols, F.col("_tie"))
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    upto = (Window.partitionBy("_part", *group_cols).orderBy(*order_cols, "_tie")
+    upto = (Window.partitionBy("_part", *groups).orderBy(*order_cols, "_tie")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = tagged.withColumn("_local", F.sum("_value").over(upto))
-    sizes = tagged.groupBy("_part", *group_cols).agg(F.sum("_value").alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", *group_cols,
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_part", *group_cols])
-            .withColumn(name, F.col("_local") + F.col("_offset"))
-            .drop("_tie", "_value", "_part", "_local", "_offset"))
-
-
-# A group up to this many rows is handled inside one task.
-HOT_GROUP_ROWS = 1_000_000
+    local = sliced.withColumns({f"_local_{name}": total(f"_value_{name}").over(upto)
+                                for name, (total, _) in totals.items()})
+    slices = sliced.groupBy("_part", *groups).agg(*[total(f"_value_{name}").alias(f"_value_{name}")
+                                                    for name, (total, _) in totals.items()])
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slices.select(F.col("_part").alias("_slice"), *[F.col(g).alias(f"_of_{g}") for g in groups],
+                            *[total(f"_value_{name}").over(before).alias(f"_earlier_{name}")
+                              for name, (total, _) in totals.items()])
+    same = F.col("_part") == F.col("_slice")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    whole = [(F.col(f"_local_{name}") + F.coalesce(f"_earlier_{name}", F.lit(0)) if total is F.sum
+              else F.greatest(f"_local_{name}", f"_earlier_{name}")).alias(name)
+             for name, (total, _) in totals.items()]
+    return local.join(earlier, same).select(*[c for c in df.columns if c not in totals], *whole)
 
 
 def running_sum(df: DataFrame, group_by: Sequence[str], order_by: Sequence, value,
-                name: str, partitions: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                name: str, partitions: int | None = None) -> DataFrame:
     """Add `name` = the running sum of `value` (a non-negative integer column)
-    within each group in `order_by` order, the current row included.
-
-    A group holding more than both `hot_rows` rows and 1/partitions of all
-    rows is handled by range partitioning, spread over many tasks; fewer
-    than `partitions` groups can qualify, so their keys are a bounded
-    broadcast.  Every other group fits in one task and gets a plain window.
-    """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = list(group_by)
-    order_cols = _cols(order_by)
+    within each group; see `running_totals`."""
     value = F.col(value) if isinstance(value, str) else value
-    if not group_cols:
-        return _running_by_ranges(df, group_cols, order_cols, name, n, value)
-    upto = (Window.partitionBy(*group_cols).orderBy(*order_cols)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    total = sizes.agg(F.sum("_rows")).scalar()
-    hot = sizes.where((F.col("_rows") * F.lit(n) > total) & (F.col("_rows") > F.lit(hot_rows))) \
-        .select(*group_cols)
-    if hot.limit(1).count() == 0:
-        return df.withColumn(name, F.sum(value).over(upto))
-    # fewer than n groups can each hold more than 1/n of the rows; the limit
-    # only guards the broadcast (a group left out would still be handled
-    # correctly by the window path)
-    hot = F.broadcast(hot.limit(n))
-    cold = df.join(hot, group_cols, "left_anti").withColumn(name, F.sum(value).over(upto))
-    heavy = _running_by_ranges(df.join(hot, group_cols, "left_semi"), group_cols, order_cols, name, n, value)
-    return cold.unionByName(heavy.select(*cold.columns))
+    return running_totals(df, group_by, order_by, sums={name: value}, partitions=partitions)
 
 
 def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence,
-                name: str = "rank", partitions: int | None = None,
-                hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add `name` = 1, 2, ... within each group in `order_by` order (rows
-    equal in every order key get consecutive numbers in any order), without
-    sending a hot group to one task; see `running_sum`."""
-    out = running_sum(df, group_by, order_by, F.lit(1), name, partitions, hot_rows)
+    equal in every order key get consecutive numbers in any order)."""
+    out = running_sum(df, group_by, order_by, F.lit(1), name, partitions)
     return out.withColumn(name, F.col(name).cast("int"))
 
 
@@ -111,15 +96,13 @@ def first_n_per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence
 def replicate(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     """Emit each row `count_col` times (rows with count <= 0 vanish).
 
-    Counts above `chunk` are first split into chunk rows that are spread over
-    the cluster, so one heavy row never expands inside a single task.
+    Each row is first split into chunk rows of up to `chunk` copies. These are
+    spread over the cluster, so one heavy row never expands inside a single task.
     """
     c = F.col(count_col)
-    pieces = (df.where(c > 0)
-              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((c - 1) / chunk).cast("bigint"))))
-              .withColumn("_size", F.least(c - F.col("_chunk") * chunk, F.lit(chunk))))
-    heavy = pieces.where(c > chunk).repartition("_chunk", *[x for x in df.columns if x != count_col][:1])
-    light = pieces.where(c <= chunk)
-    out = light.unionByName(heavy)
+    out = (df.where(c > 0)
+           .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((c - 1) / chunk).cast("bigint"))))
+           .withColumn("_size", F.least(c - F.col("_chunk") * chunk, F.lit(chunk)))
+           .repartition("_chunk", *[x for x in df.columns if x != count_col]))
     return (out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("bigint"))))
             .drop("_chunk", "_size", "_copy", count_col))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprank.operators.ordering import number_rows
+from shoprank.operators.ordering import first_n_per_group, number_rows
 
 
 def top_items(df: DataFrame, n: int, measure: str, aggregate, extra: dict | None = None) -> DataFrame:
@@ -39,8 +39,12 @@ def rank_per_user(scored: DataFrame) -> DataFrame:
                        [F.col("score").desc(), F.col("item_id").asc()], "rank")
 
 
-def top_k_per_user(ranked: DataFrame, k: int = 5) -> DataFrame:
-    return ranked.where(F.col("rank") <= k)
+def top_k_per_user(scored: DataFrame, k: int = 5) -> DataFrame:
+    """The first k rows of `rank_per_user`. Every task cuts its users' rows to k
+    before the shuffle, so no full ranking is made."""
+    top = first_n_per_group(scored.select("user_id", "item_id", "score"), ["user_id"],
+                            [F.col("score").desc(), F.col("item_id").asc()], k)
+    return top.withColumn("rank", F.col("rank").cast("int"))
 
 
 def dedup_keep_first(ranked: DataFrame, key: str = "user_id",

@@ -23,6 +23,7 @@ ALS_ITERATIONS = 50
 ALS_REG = 0.05
 NEIGHBOURS = 5
 RANKER_TREES = 20
+LEAST_COSINE = 1e-3
 
 
 def coded_matrix(r: Research) -> DataFrame:
@@ -57,14 +58,18 @@ def approx_similar_items(spark: SparkSession, data_dir: str, n: int = NEIGHBOURS
     return similarity.approx_similar(vectors, n)
 
 
+def factor_neighbours(r: Research, n: int = NEIGHBOURS, iterations: int = ALS_ITERATIONS) -> DataFrame:
+    """Up to n cosine neighbours of every trained item.  Items that no chain of users
+    connects have orthogonal factors, so near-zero cosines make no neighbours."""
+    vectors = similarity.usable_vectors(item_factors(r, iterations=iterations), "item_id", "features")
+    return similarity.exact_similar(vectors, n, least_score=LEAST_COSINE)
+
+
 def build_similar_items(spark: SparkSession, data_dir: str, n: int = NEIGHBOURS,
                         iterations: int = ALS_ITERATIONS) -> DataFrame:
     """Matrix, factorisation, n cosine neighbours per trained item; written
     as the similar-items table."""
-    r = Research(spark, data_dir)
-    factors = item_factors(r, iterations=iterations)
-    vectors = similarity.usable_vectors(factors, "item_id", "features")
-    return write_table(similarity.exact_similar(vectors, n), "similar_items")
+    return write_table(factor_neighbours(Research(spark, data_dir), n, iterations), "similar_items")
 
 
 def factor_online_recs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -74,8 +79,7 @@ def factor_online_recs(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     from shoprank.operators import delivery
 
     r = Research(spark, data_dir)
-    vectors = similarity.usable_vectors(item_factors(r), "item_id", "features")
-    neighbours = materialize(similarity.exact_similar(vectors, NEIGHBOURS), "factor-neighbours")
+    neighbours = materialize(factor_neighbours(r), "factor-neighbours")
     return delivery.online_recs(delivery.recent_items(r.raw.live_events(), k), neighbours, k)
 
 
@@ -103,42 +107,44 @@ class RankerJob:
         return scored.select("user_id", "item_id", "timestamp", "score")
 
 
-def fit_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_ranker(spark: SparkSession, data_dir: str, trees: int = RANKER_TREES) -> DataFrame:
     """Fit the ranker and return its training rows with their fitted scores."""
-    job = RankerJob(spark, data_dir)
+    job = RankerJob(spark, data_dir, trees)
     model = job.fit()
     return ranker.score(model, job.training) \
         .select("user_id", "item_id", "timestamp", F.col("target").cast("int").alias("target"), "score")
 
 
-def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = RankerJob(spark, data_dir)
+def score_candidates(spark: SparkSession, data_dir: str, trees: int = RANKER_TREES) -> DataFrame:
+    job = RankerJob(spark, data_dir, trees)
     return job.scores(job.fit())
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranker.feature_importance(spark, RankerJob(spark, data_dir).fit())
+def feature_importance(spark: SparkSession, data_dir: str, trees: int = RANKER_TREES) -> DataFrame:
+    return ranker.feature_importance(spark, RankerJob(spark, data_dir, trees).fit())
 
 
 def model_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or output_root(spark)).rstrip('/')}/{name}/model-{uuid.uuid4().hex[:12]}"
 
 
-def train_ranker_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_ranker_and_recommend(spark: SparkSession, data_dir: str, trees: int = RANKER_TREES) -> DataFrame:
     """Fit, save the model, score every ranking candidate and write the ranked
-    recommendations (user_id, item_id, rank, score)."""
-    job = RankerJob(spark, data_dir)
-    model = job.fit()
-    ranker.save(model, model_path(spark, "ranker"))
+    recommendations (user_id, item_id, rank, score).  The written table also names
+    the saved model that made it, in the column `model`."""
+    job = RankerJob(spark, data_dir, trees)
+    model, path = job.fit(), model_path(spark, "ranker")
+    ranker.save(model, path)
     recs = ranking.rank_per_user(job.scores(model).select("user_id", "item_id", "score"))
-    return write_table(recs.select("user_id", "item_id", "rank", "score"), "ranker_recommendations")
+    return write_table(recs.withColumn("model", F.lit(path)), "ranker_recommendations") \
+        .select("user_id", "item_id", "rank", "score")
 
 
-def persist_ranker_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def persist_ranker_artifacts(spark: SparkSession, data_dir: str, trees: int = RANKER_TREES) -> DataFrame:
     """Save the ranker and the id dictionaries, reload both as a later job
     would, re-encode the candidates with the reloaded dictionaries and score
     them with the reloaded model."""
-    job = RankerJob(spark, data_dir)
+    job = RankerJob(spark, data_dir, trees)
     model = job.fit()
     path = model_path(spark, "ranker")
     ranker.save(model, path)

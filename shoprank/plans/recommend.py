@@ -42,6 +42,9 @@ class Delivery:
     def _personal(self) -> DataFrame:
         return ranking.rank_per_user(self.scored_candidates())
 
+    def personal_top(self, k: int) -> DataFrame:
+        return ranking.top_k_per_user(self.scored_candidates(), k)
+
     def request_users(self) -> DataFrame:
         return self.raw.rec_requests().select("user_id").distinct()
 
@@ -56,7 +59,7 @@ class Delivery:
         return self.raw.live_events()
 
     def offline(self, k: int = 10) -> DataFrame:
-        return delivery.offline_recs(self.request_users(), self.personal(), self.research.popular, k)
+        return delivery.offline_recs(self.request_users(), self.personal_top(k), self.research.popular, k)
 
     def online(self, k: int = 10) -> DataFrame:
         return delivery.online_recs(delivery.recent_items(self.live(), k), self.neighbours(), k)
@@ -69,8 +72,7 @@ def rank_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_per_user(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return ranking.top_k_per_user(Delivery(spark, data_dir).personal(), k) \
-        .select("user_id", "item_id", "score", "rank")
+    return Delivery(spark, data_dir).personal_top(k)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def serving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Delivery(spark, data_dir)
     requests = (d.raw.rec_requests().where(F.col("endpoint").isin(*OFFLINE_ENDPOINTS))
                 .dropDuplicates(["request_id"]).select("request_id", "user_id"))
-    listed = d.personal().select("user_id").distinct().withColumn("listed", F.lit(True))
+    listed = d.scored_candidates().select("user_id").distinct().withColumn("listed", F.lit(True))
     tagged = requests.join(listed, "user_id", "left")
     source = F.when(F.col("listed"), F.lit("personal")).otherwise(F.lit("default"))
     return tagged.groupBy(source.alias("source")).agg(F.count(F.lit(1)).alias("requests"))

@@ -26,7 +26,7 @@ from shoprank.operators.features import add_calendar, item_rating
 from shoprank.plans.context import Research
 from shoprank.plans.featured import FEATURED_COLUMNS, TRANSFORMED_COLUMNS
 from shoprank.plans.ingest import extract_category_tree, extract_events, extract_properties
-from shoprank.plans.models import RankerJob
+from shoprank.plans.models import RANKER_TREES, RankerJob
 from shoprank.session import output_root
 from shoprank.sources.readers import RawTables
 from shoprank.sources.tables import is_published, publish, read_published
@@ -65,7 +65,7 @@ def features(transformed: DataFrame) -> DataFrame:
 
 class Retrain:
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 trees: int = 20):
+                 trees: int = RANKER_TREES):
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
         self.work = (work_dir or f"{output_root(spark)}/retrain-{uuid.uuid4().hex[:12]}").rstrip("/")
@@ -116,13 +116,14 @@ class Retrain:
         job = RankerJob(self.spark, research=r, trees=self.trees)
         job.training = r.training_candidates
         job.ranking = r.ranking_candidates
-        model = job.fit()
-        model_dir = self.path("ranker_model")
-        ranker.save(model, f"{model_dir}/model-{uuid.uuid4().hex[:12]}")
+        if not is_published(self.spark, self.path("ranker_model")):
+            saved = self.path(f"ranker_model/model-{uuid.uuid4().hex[:12]}")
+            ranker.save(job.fit(), saved)
+            self.write("ranker_model", self.spark.createDataFrame([(saved,)], "model string"))
+        # the recorded model makes the recommendations, also after a stop in between
+        model = ranker.load(self.read("ranker_model").first().model)
         recs = ranking.rank_per_user(job.scores(model).select("user_id", "item_id", "score"))
         self.write("recommendations", recs.select("user_id", "item_id", "rank", "score"))
-        marker = self.spark.createDataFrame([(model_dir,)], "model string")
-        self.write("ranker_model", marker)
 
     def run(self, stop_after: str | None = None) -> DataFrame | None:
         for stage in STAGES:
@@ -134,7 +135,8 @@ class Retrain:
         return self.read("recommendations")
 
 
-def retrain_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def retrain_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                            trees: int = RANKER_TREES) -> DataFrame:
     """Run (or resume, given the same `work_dir`) the whole retraining job and
     return the ranked recommendations."""
-    return Retrain(spark, data_dir, work_dir).run()
+    return Retrain(spark, data_dir, work_dir, trees).run()

@@ -14,7 +14,7 @@ from shoprank.operators.encoding import build_dictionaries
 from shoprank.plans.featured import FEATURED_EVENTS_SQL, PROPERTY_LOG_SQL, featured_events
 from shoprank.sources.exchange import write_csv
 from shoprank.sources.readers import RawTables
-from shoprank.sources.tables import table_path, write_table
+from shoprank.sources.tables import materialize, table_path, write_table
 
 # The research's fixed split date (UTC).
 RESEARCH_CUTOFF = datetime(2015, 9, 1, tzinfo=timezone.utc)
@@ -102,7 +102,7 @@ def id_dictionaries(props: DataFrame, featured: DataFrame, names=DICTIONARIES) -
 def split_at_cutoff(spark: SparkSession, data_dir: str, cutoff: datetime = RESEARCH_CUTOFF) -> DataFrame:
     """Label featured events train / test at the research's fixed date; write
     both parts and the cold users as headed CSV."""
-    featured = featured_events(RawTables(spark, data_dir))
+    featured = materialize(featured_events(RawTables(spark, data_dir)), "featured-events")
     split = research_split(featured, cutoff).select(*SPLIT_COLUMNS, "split")
     train = featured.where(F.coalesce(F.col("timestamp") < F.lit(cutoff), F.lit(False)))
     test = featured.where(~F.coalesce(F.col("timestamp") < F.lit(cutoff), F.lit(False)))
@@ -147,7 +147,8 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the user, item, category and parent dictionaries."""
     raw = RawTables(spark, data_dir)
-    return write_table(id_dictionaries(raw.item_properties(), featured_events(raw)), "id_dictionaries")
+    values = materialize(featured_events(raw).select("user_id", "categoryid", "parentid").distinct(), "dictionary-values")
+    return write_table(id_dictionaries(raw.item_properties(), values), "id_dictionaries")
 
 
 # Reference SQL --------------------------------------------------------------

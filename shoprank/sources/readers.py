@@ -68,8 +68,9 @@ def read_jdbc(spark: SparkSession, url: str, query: str, partition_column: str,
 class RawTables:
     """The raw inputs of one data set: one Parquet path per table in a folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, click_log: str = "shop_events"):
         self.spark = spark
+        self.click_log = click_log
         self.data_dir = data_dir.rstrip("/")
         # every time in the inputs is UTC; calendar parts and minute
         # truncation are computed in the session zone, so it must be UTC
@@ -83,7 +84,7 @@ class RawTables:
         return read_parquet(self.spark, self.path(name), schemas.RAW_TABLES[name], columns)
 
     def shop_events(self) -> DataFrame:
-        return self.read("shop_events")
+        return self.read(self.click_log)
 
     def property_files(self) -> tuple[DataFrame, DataFrame]:
         return self.read("item_properties_a"), self.read("item_properties_b")

@@ -33,6 +33,13 @@ LIVE_EVENTS = StructType([
     StructField("ts", TimestampType()),
 ])
 
+RETURN_VIEWS = StructType([
+    StructField("view_id", LongType()),
+    StructField("user_id", LongType()),
+    StructField("item_id", LongType()),
+    StructField("ts", TimestampType()),
+])
+
 REC_REQUESTS = StructType([
     StructField("request_id", LongType()),
     StructField("ts", TimestampType()),
@@ -82,6 +89,8 @@ FEATURED_EVENTS = StructType([
 
 RAW_TABLES = {
     "shop_events": SHOP_EVENTS,
+    "member_events": SHOP_EVENTS,
+    "return_views": RETURN_VIEWS,
     "item_properties_a": ITEM_PROPERTIES,
     "item_properties_b": ITEM_PROPERTIES,
     "category_tree": CATEGORY_TREE,

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,10 @@ def latest_version(spark: SparkSession, path: str) -> tuple[str, str] | None:
     try:
         commits = (spark.read.schema("version string, format string")
                    .option("recursiveFileLookup", "true").json(f"{path}/_commits"))
-    except Exception:  # no commit folder yet
-        return None
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no commit folder yet
     row = commits.agg(F.max(F.struct("version", "format")).alias("v")).first()
     if row is None or row.v is None:
         return None

@@ -27,10 +27,11 @@ def read_events_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(EVENTS_TABLE).parquet(table)
 
 
-def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the click-log files of `data_dir` into a fresh events table and
-    return the table once all present files are in."""
-    work = fresh_dir(spark, "events-stream")
+def ingest_events_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the click-log files of `data_dir` into an events table and return
+    the table once all present files are in.  With the `work_dir` of an earlier run it
+    resumes that run and adds only new files."""
+    work = work_dir or fresh_dir(spark, "events-stream")
     query = start_events_ingest(spark, landing_glob(data_dir, "shop_events"),
                                 f"{work}/events", f"{work}/checkpoint")
     query.awaitTermination()

@@ -51,13 +51,11 @@ def _update_store(size: int):
             t = pdf["t"].to_numpy(np.int64)
             e = pdf["event_id"].to_numpy(np.int64)
             i = pdf["item_id"].to_numpy(np.int64)
-            if len(t) > 4 * size:
-                # a busy user's chunk: collapse replays and pre-select the
-                # newest rows in NumPy before the small Python merge
-                _, first = np.unique(e, return_index=True)
-                t, e, i = t[first], e[first], i[first]
-                top = np.lexsort((e, t))[::-1][:size]
-                t, e, i = t[top], e[top], i[top]
+            # collapse replays and keep the newest rows before the small merge
+            _, first = np.unique(e, return_index=True)
+            t, e, i = t[first], e[first], i[first]
+            top = np.lexsort((e, t))[::-1][:size]
+            t, e, i = t[top], e[top], i[top]
             store = newest_unique(store + list(zip(t.tolist(), e.tolist(), i.tolist())), size)
         state.update(([x[1] for x in store], [x[0] for x in store], [x[2] for x in store]))
         yield pd.DataFrame({"user_id": [user] * len(store),
@@ -92,10 +90,10 @@ def read_recent_items(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(spark, out, RECENT_COLUMNS, ["user_id"])
 
 
-def recent_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_items_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the store over the live feed files of `data_dir` and return every
-    user's final store."""
-    work = fresh_dir(spark, "recent-stream")
+    user's final store.  With the `work_dir` of an earlier run it resumes that run."""
+    work = work_dir or fresh_dir(spark, "recent-stream")
     start_recent_items(spark, landing_glob(data_dir, "live_events"), f"{work}/out",
                        f"{work}/checkpoint").awaitTermination()
     return read_recent_items(spark, f"{work}/out")

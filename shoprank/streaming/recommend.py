@@ -60,10 +60,13 @@ def read_recommendations(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(spark, out, BLENDED_COLUMNS, ["user_id"])
 
 
-def recommendations_stream(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommendations_stream(spark: SparkSession, data_dir: str, k: int = 10,
+                           work_dir: str | None = None) -> DataFrame:
+    """Blended lists of all users of the live feed.  With the `work_dir` of an earlier run
+    it resumes that run."""
     d = Delivery(spark, data_dir)
-    inputs = StaticInputs(d.personal(), d.research.popular, d.neighbours(), k)
-    work = fresh_dir(spark, "recommendations-stream")
+    inputs = StaticInputs(d.personal_top(k), d.research.popular, d.neighbours(), k)
+    work = work_dir or fresh_dir(spark, "recommendations-stream")
     start_recommendations(spark, landing_glob(data_dir, "live_events"), inputs, f"{work}/out",
                           f"{work}/checkpoint").awaitTermination()
     return read_recommendations(spark, f"{work}/out")

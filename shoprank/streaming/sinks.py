@@ -21,21 +21,17 @@ def batch_path(root: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     path = batch_path(root, batch_id)
     if not is_published(df.sparkSession, path):
-        publish(df.withColumn("batch", F.lit(batch_id).cast("long")), path)
+        publish(df, path)
 
 
 def latest_per_key(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
     """Rows of each key's most recent committed batch."""
     commits = (spark.read.schema("version string, format string")
                .option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/*/_commits")
-               .withColumn("_path", F.input_file_name()))
-    versions = commits.select(
-        F.regexp_extract("_path", r"batch=(\d+)/_commits", 1).cast("long").alias("batch"),
-        F.col("version"))
-    paths = [f"{batch_path(root, r.batch)}/version={r.version}" for r in versions.collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, batch long").parquet(*paths)
+               .select("version", F.regexp_extract(F.input_file_name(), r"batch=(\d+)/_commits", 1)
+                       .cast("long").alias("batch")))
+    rows = (spark.read.schema(f"{schema}, batch long, version string").parquet(root)
+            .join(commits, ["batch", "version"], "left_semi"))
     newest = F.max("batch").over(Window.partitionBy(*keys))
     return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")) \
-        .drop("_newest", "batch")
+        .drop("_newest", "batch", "version")

@@ -41,8 +41,10 @@ def read_traffic(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(spark, out, WINDOW_COLUMNS, ["window_start"])
 
 
-def request_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = fresh_dir(spark, "traffic-stream")
+def request_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Window counts over the log files of `data_dir`.  With the `work_dir` of an earlier
+    run it resumes that run."""
+    work = work_dir or fresh_dir(spark, "traffic-stream")
     start_traffic(spark, landing_glob(data_dir, "rec_requests"), f"{work}/out",
                   f"{work}/checkpoint").awaitTermination()
     return read_traffic(spark, f"{work}/out")

@@ -18,7 +18,7 @@ def test_number_rows_matches_row_number_with_a_hot_group(spark):
     df = spark.range(20000).select(
         F.when(F.col("id") % 3 == 0, F.col("id") % 50).otherwise(F.lit(7)).alias("g"),
         (F.col("id") % 97).alias("v"), F.col("id"))
-    got = number_rows(df, ["g"], [F.col("v").desc()], "n", hot_rows=1000)
+    got = number_rows(df, ["g"], [F.col("v").desc()], "n")
     per_group = got.groupBy("g").agg(F.count("*").alias("c"), F.min("n").alias("lo"), F.max("n").alias("hi"),
                                      F.count_distinct("n").alias("d"))
     assert per_group.where("lo != 1 OR hi != c OR d != c").count() == 0
@@ -30,7 +30,7 @@ def test_number_rows_matches_row_number_with_a_hot_group(spark):
 
 def test_number_rows_is_partition_independent(spark):
     df = spark.range(3000).select((F.col("id") % 5).alias("g"), F.col("id").alias("v"))
-    split = number_rows(df, ["g"], [F.col("v").asc()], "n", hot_rows=10)
+    split = number_rows(df, ["g"], [F.col("v").asc()], "n", partitions=7)
     windowed = number_rows(df.repartition(13), ["g"], [F.col("v").asc()], "n")
     ranges = number_rows(df.repartition(5), [], [F.col("g").asc(), F.col("v").asc()], "n", partitions=3)
     assert split.exceptAll(windowed).count() == 0
