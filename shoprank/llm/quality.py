@@ -101,9 +101,10 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text",
                 sample_rows: int = 2000) -> list[Rule]:
-    """`rules` by rejected rows per second of evaluation, measured on up to
-    `sample_rows` rows that pass the base test."""
-    sample = with_statistics(docs.select(text).limit(sample_rows), text).where("NOT base_failed").cache()
+    """`rules` by rejected rows per second of evaluation, measured on those of about
+    `sample_rows` random rows that pass the base test. Every task draws its own share."""
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = with_statistics(docs.select(text).sample(share, seed=1), text).where("NOT base_failed").cache()
 
     def run(condition: str) -> tuple[int, float]:
         began = time.perf_counter()
