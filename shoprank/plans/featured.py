@@ -4,7 +4,7 @@ table every later job reads.
 Plan shape (one lazy plan):
   property log --(one aggregation per item)--> latest availability / category
   click log    --(partial count per item)----> kept-event count -> rating
-  item table = attributes x counts x broadcast category tree (item grain)
+  item table = attributes x counts x category tree (item grain)
   events x item table: the only shuffle of the click log; AQE splits a hot item.
 """
 
