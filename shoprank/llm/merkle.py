@@ -2,7 +2,8 @@
 
 The root covers sections (paragraphs up to a blank line), these cover paragraphs
 (lines), and these cover short pieces whose ends depend on the text near them,
-so that an edit changes only the pieces it touches. Every node is the SHA-256 of its
+so that an edit changes only the pieces it touches. A piece ends where a hash of its
+last characters is low, which works alike in every script. Every node is the SHA-256 of its
 children, so equal roots mean equal texts. The fingerprint keeps the root and
 a short hash of every piece, in the tree's order: `root|section/section`, a
 section being `paragraph,paragraph` and a paragraph its pieces' hashes.
@@ -10,26 +11,65 @@ section being `paragraph,paragraph` and a paragraph its pieces' hashes.
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-_PIECE = re.compile(r"(?s).{12,160}?(?:[dnst] |\Z)|.+")
+# Characters of a piece, and those at its end that are hashed. As the hashed ones are
+# fewer than the shortest piece, they never reach into the piece before.
+_SHORTEST, _LONGEST, _HASHED = 20, 64, 6
+_LOW = (1 << 32) // 20  # one hash in 20 is below
 _HEX = 6  # digits kept of a piece's hash
 
 
+def _end_hashes(text: str) -> np.ndarray:
+    """For every place in `text` from `_HASHED` on, a hash of the characters just before it."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    count = max(0, len(codes) - _HASHED + 1)
+    mixed = np.zeros(count, np.uint32)
+    for i in range(_HASHED):
+        mixed *= np.uint32(0x01000193)
+        mixed ^= codes[i:i + count]
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        mixed ^= mixed >> np.uint32(shift)
+        mixed *= np.uint32(factor)
+    return mixed ^ (mixed >> np.uint32(16))
+
+
+def _cut(text: str, start: int, end: int, hashes: np.ndarray, low: list[int]) -> list[str]:
+    """The pieces of `text[start:end]`; `low` has the places with a low hash.
+
+    Where none is low for `_LONGEST` characters, the lowest one ends the piece, the last of equal
+    ones. So pieces of repetitive text also start at the same places after an edit."""
+    pieces = []
+    while start < end:
+        i = bisect_left(low, start + _SHORTEST)
+        cut = low[i] if i < len(low) else end
+        if cut > start + _LONGEST and end > start + _LONGEST:
+            near = hashes[start + _SHORTEST - _HASHED:start + _LONGEST - _HASHED + 1]
+            cut = start + _LONGEST - int(near[::-1].argmin())
+        cut = min(cut, end)
+        pieces.append(text[start:cut])
+        start = cut
+    return pieces
+
+
 def fingerprint(text: str) -> str:
     """The fingerprint of one text; an empty one is a single empty paragraph."""
     sections, shown = [], []
     paragraphs, own = [], []
     lines = text.split("\n")
+    hashes, start = _end_hashes(text), 0
+    low = (np.flatnonzero(hashes < _LOW) + _HASHED).tolist()
     for i, line in enumerate(lines):
-        pieces = [sha256(piece.encode()).digest() for piece in _PIECE.findall(line)]
+        pieces = [sha256(piece.encode()).digest() for piece in _cut(text, start, start + len(line), hashes, low)]
+        start += len(line) + 1
         paragraphs.append(sha256(b"paragraph" + b"".join(pieces)).digest())
         own.append("".join([piece.hex()[:_HEX] for piece in pieces]))
         if not line.strip() or i == len(lines) - 1:

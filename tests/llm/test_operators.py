@@ -250,6 +250,15 @@ def test_fingerprints_find_edits():
     assert merkle.fingerprint("") != merkle.fingerprint("\n")
 
 
+@pytest.mark.parametrize("text", [
+    prose(1, "абвгдежзиклмнопрст"), "".join(random.Random(2).choices("的一是不了人我在有他这中大来上国", k=1200)), prose(3, "ABCDNST"),
+    prose(4, "αβγδεζηθ"), "| 12 | 7.5 " * 100, "word " * 240, "x" * 1200], ids=["cyrillic", "chinese", "upper", "greek", "table", "words", "letter"])
+def test_fingerprints_stay_alike_in_every_script(text):
+    edits = [text[:500] + "?!" + text[500:], "?!" + text, text[:2 * len(text) // 3] + prose(9, "uvwxyz", 70)]
+    for edited, least in zip(edits, (0.75, 0.75, 0.5)):
+        assert least < merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(edited)) < 1
+
+
 def test_followed_counts_equal_full_counts(odd, none):
     library, rnd = reference(), random.Random(6)
     count = lambda parts: [len(library.encode_ordinary(p)) for p in parts]
