@@ -1,15 +1,17 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone numbers, identity numbers, IPv4 addresses, dates, e-mail
-addresses and secrets are found by patterns and validated (check digits, octets,
-real calendar dates). Each value is then replaced by another one of the same
+Card numbers, bank accounts (IBAN), phone numbers, identity numbers, IPv4 and IPv6
+addresses, dates, e-mail addresses and secrets are found by patterns and validated
+(check digits, octets, real calendar dates). National phone numbers are found if
+they are written in groups, like 555-123-4567 or 030 12345678; without any
+separator they look like other numbers and stay. Each value is then replaced by another one of the same
 format: a card number stays a valid card number, a date stays a date. The
 replacement is a keyed permutation, so equal values get equal pseudonyms in
 all documents, different values get different ones, and who has the key can
 undo it.
 
 The permutation is a Feistel network. A value is a list of digits, each with its
-own base: 10 for a digit, 26 for a letter, 256 for an octet. In each round,
+own base: 10 for a digit, 26 for a letter, 256 for an octet, 65536 for a group of IPv6. In each round,
 every other place is shifted by a keyed hash of the places between, which
 themselves change in the next round.
 
@@ -29,15 +31,44 @@ ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 DAY_BASES = (17, 4297)
 
+# Length of an IBAN by country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+                 for length, countries in IBAN_COUNTRIES.items())
+
+_GROUP = "[0-9A-Fa-f]{1,4}"
+_GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
+# With groups left out, only what has a digit or is in the private range: names in code also contain "::".
+_IPV6 = f"(?:{_GROUP}:){{7}}{_GROUP}|(?=[A-Fa-f:]*[0-9]|[Ff][CcDd]{_GROUP}:){_GROUPS}::{_GROUPS}"
+
+_NEXT = r"(?:[ ./-]|[ ./-]?\(|\)[ ./-]?)?[0-9]"  # one more digit of a phone number
+_PHONE = "|".join([
+    # +1 and ten digits; + or 00 and another country, where a single digit at the end is another number
+    r"(?<![0-9+])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
+    rf"(?<![0-9+])\+[1-9](?:{_NEXT}){{6,14}}(?<=[0-9]{{2}})",
+    rf"(?<![0-9+]|[0-9][.,/-])00[ .-]?[1-9](?:{_NEXT}){{9,14}}(?<=[0-9]{{2}})",
+    # 555-123-4567, with or without 1 before
+    r"(?<![0-9]|[0-9][.-])(?:1[ .-]?(?=\()|1[ .-])?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    # an area code with 0 and a number in one to four groups, nine digits or more
+    rf"(?<![0-9]|[0-9][.,/-])(?=\(?0(?:{_NEXT}){{8}})(?:\(0[1-9][0-9]{{0,4}}\)[ ./-]?|0[1-9][0-9]{{0,4}}[ ./-])"
+    r"(?:[0-9]{5,8}|[0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{2,3}(?:[ .-][0-9]{2}){2,3})",
+])
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # What each kind of value looks like. Where several fit, the first counts.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?=[a-z_+/-]*[0-9])[a-z0-9_+/-]{8,}+)",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Za-z]{{2}}[0-9]{{2}})(?i:{_IBAN})(?![A-Za-z0-9])",
+    "ipv6": rf"(?<![0-9A-Za-z:.])(?=[0-9A-Fa-f]{{0,4}}:)(?:{_IPV6})(?![0-9A-Za-z:]|\.[0-9])",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./](?:19|20)[0-9]{2})(?![0-9]|[./-][0-9])",
     "identity": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
-    "phone": r"(?:(?<![0-9+])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,4}|(?<![0-9])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4})(?![0-9])",
+    "phone": rf"(?:{_PHONE})(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
 }
 ANY = "|".join(PATTERNS.values())
@@ -101,6 +132,32 @@ def _card(value: Column, key: str) -> Column:
                   _let(payload, checked)).otherwise(value)
 
 
+def _account(value: Column, key: str) -> Column:
+    """Keeps the country of an IBAN and renews the check digits."""
+    country, rest = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+
+    def check_digits(account: Column) -> Column:
+        plain = F.concat(F.regexp_replace(F.upper(account), "[^A-Z0-9]", ""), F.upper(country), F.lit("00"))
+        codes = F.transform(F.split(plain, ""), lambda c: F.ascii(c))
+        left = F.aggregate(codes, F.lit(0), lambda now, c: (
+            F.when(c >= 65, now * 100 + c - 55).otherwise(now * 10 + c - 48) % 97).cast("int"))
+        return F.lpad((98 - left).cast("string"), 2, "0")
+    return F.when(F.substring(value, 3, 2) == check_digits(rest), _let(
+        _permute_characters(rest, key, "iban"), lambda new: F.concat(country, check_digits(new), new))).otherwise(value)
+
+
+def _long_address(value: Column, key: str) -> Column:
+    """An IPv6 address as all of its eight groups, so that its spellings agree."""
+    ends = F.transform(F.split(value, "::"), lambda end: F.filter(F.split(end, ":"), lambda group: group != ""))
+    left, right = F.get(ends, F.lit(0)), F.coalesce(F.get(ends, F.lit(1)), F.array().cast("array<string>"))
+    missing = 8 - F.size(left) - F.size(right)
+    groups = F.concat(left, F.array_repeat(F.lit("0"), F.greatest(missing, F.lit(0))), right)
+    moved = permute(F.transform(groups, lambda group: F.conv(group, 16, 10).cast("int")),
+                    F.array(*[F.lit(1 << 16)] * 8), key, "ipv6")
+    shown = F.array_join(F.transform(moved, lambda group: F.lower(F.conv(group.cast("string"), 10, 16))), ":")
+    return F.when((missing > 0) | (missing == 0) & ~value.contains("::"), shown).otherwise(value)
+
+
 def _address(value: Column, key: str) -> Column:
     octets = F.split(value, r"\.").cast("array<int>")
     return F.array_join(permute(octets, F.array(*[F.lit(256)] * 4), key, "ip").cast("array<string>"), ".")
@@ -125,6 +182,8 @@ def pseudonym(value: Column, key: str) -> Column:
     by_kind = {
         "email": _between(value, "", r"\.[A-Za-z0-9-]+", key, "email"),
         "secret": _between(value, r"\w[\w-]*\s*[=:]\s*[\"']?", "", key, "secret"),
+        "iban": _account(value, key),
+        "ipv6": _long_address(value, key),
         "ip": _address(value, key),
         "date": _date(value, key),
         "identity": _between(value, "", "", key, "identity"),
@@ -148,4 +207,4 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     pieces = F.split(whole, ANY)
     values = F.transform(F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
     rebuilt = F.array_join(F.zip_with(pieces, values, lambda piece, value: F.concat(piece, F.coalesce(value, F.lit("")))), "")
-    return docs.withColumn(text, F.when(whole.rlike("[0-9@]") & whole.rlike(ANY), rebuilt).otherwise(whole))
+    return docs.withColumn(text, F.when(whole.rlike("[0-9@]|::") & whole.rlike(ANY), rebuilt).otherwise(whole))

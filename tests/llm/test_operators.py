@@ -1,6 +1,7 @@
 """The corpus operators against brute force, round trips and held-out accuracy, on small made-up rows."""
 
 import base64
+import ipaddress
 import os
 import random
 from collections import Counter
@@ -147,6 +148,29 @@ def test_pseudonyms_keep_formats_and_links(spark, none):
     assert pseudonyms.pseudonymise(none, "key").count() == 0
 
 
+def test_pseudonyms_of_phones_accounts_and_long_addresses(spark):
+    # made-up values and examples from the standards
+    found = ["555-123-4567", "555.123.4567", "1-800-555-1234", "(555) 123-4567", "030 12345678", "0171/1234567", "(020) 7946 0958",
+             "01 23 45 67 89", "+33 1 23 45 67 89", "+49 (0)30 12345678", "0049 30 12345678", "DE89 3704 0044 0532 0130 00",
+             "GB82WEST12345698765432", "PL61 1090 1014 0000 0712 1981 2874", "2001:db8::8a2e:370:7334", "fe80::1", "fdab::beef",
+             "2001:0db8:0:0:0:8a2e:370:7334"]
+    other = ["DE88 3704 0044 0532 0130 00", "std::vector", "a::b", "12:30:45", "0.12345678", "1,234,567.8901", "1:2:3:4:5:6:7:8::9"]
+    docs = spark.createDataFrame(rows([f"see {value} now." for value in found + other]), SCHEMA)
+    new = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert new[len(found):] == [f"see {value} now." for value in other]
+    assert all(text.startswith("see ") and text.endswith(" now.") for text in new)
+    new = dict(zip(found, (text[4:-5] for text in new)))
+    assert [value for value in found if new[value] == value] == []
+    shape = lambda value: "".join("0" if c.isdigit() else "A" if c.isalpha() else c for c in value)
+    assert all(shape(new[value]) == shape(value) for value in found[:14])
+    for value in found[11:14]:
+        plain = new[value].replace(" ", "")
+        assert plain[:2] == value[:2] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    followed = spark.createDataFrame(rows(["+49 (0)30 12345678 5 times"]), SCHEMA)
+    assert pseudonyms.pseudonymise(followed, "key").first().text == new["+49 (0)30 12345678"] + " 5 times"
+    assert new[found[14]] == new[found[17]] and all(ipaddress.ip_address(new[value]).version == 6 for value in found[14:])
+
+
 def test_feistel_network_is_a_permutation(spark):
     pairs = spark.range(17 * 41).select(F.array((F.col("id") % 17).cast("int"), F.floor(F.col("id") / 17).cast("int")).alias("v"))
     moved = pairs.select(pseudonyms.permute(F.col("v"), F.array(F.lit(17), F.lit(41)), "key", "test").alias("m"), "v")
