@@ -58,6 +58,12 @@ _PHONE = "|".join([
     r"(?:[0-9]{5,8}|[0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{2,3}(?:[ .-][0-9]{2}){2,3})",
 ])
 
+# Country calling codes; none is the beginning of another.
+_CALLING_CODE = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+# What stands before the national number: the country, if it is given, and zeros.
+_BEFORE_NATIONAL = (rf"(?:(?:\+|00(?=(?:[^0-9]*[0-9]){{10}})[ .-]?){_CALLING_CODE}|1(?=(?:[^0-9]*[0-9]){{10}}$))?"
+                    "[^1-9]*")
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # What each kind of value looks like. Where several fit, the first counts.
 PATTERNS = {
@@ -96,13 +102,15 @@ def permute(digits: Column, bases: Column, key: str, kind: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), digits.cast("array<int>"), keyed_round)
 
 
-def _permute_characters(value: Column, key: str, kind: str) -> Column:
+def _permute_characters(value: Column, key: str, kind: str, least: int = 0) -> Column:
     """Letters become letters of the same case and digits become digits; other
-    characters stay. The pseudonym does not depend on case or on separators."""
+    characters stay. The pseudonym does not depend on case or on separators.
+    With `least` 1, the first character is a digit from 1 to 9 and becomes another such."""
     plain = F.regexp_replace(F.lower(value), "[^a-z0-9]", "")
     codes = F.transform(F.split(plain, ""), lambda c: F.ascii(c))
-    bases = F.transform(codes, lambda c: F.when(c >= 97, 26).otherwise(10))
-    digits = F.transform(codes, lambda c: F.when(c >= 97, c - 97).otherwise(c - 48))
+    first = lambda i: F.when(i == 0, least).otherwise(0) if least else F.lit(0)
+    bases = F.transform(codes, lambda c, i: F.when(c >= 97, 26).otherwise(10 - first(i)))
+    digits = F.transform(codes, lambda c, i: F.when(c >= 97, c - 97).otherwise(c - 48 - first(i)))
 
     def rendered(new: Column) -> Column:
         def character(c: Column, i: Column) -> Column:
@@ -110,7 +118,10 @@ def _permute_characters(value: Column, key: str, kind: str) -> Column:
             return (F.when(c.rlike("[a-z]"), F.char(code + 97)).when(c.rlike("[A-Z]"), F.char(code + 65))
                     .when(c.rlike("[0-9]"), code.cast("string")).otherwise(c))
         return F.array_join(F.transform(F.split(value, ""), character), "")
-    return F.when(plain == "", value).otherwise(_let(permute(digits, bases, key, kind), rendered))
+    moved = permute(digits, bases, key, kind)
+    if least:
+        moved = F.transform(moved, lambda digit, i: digit + first(i))
+    return F.when(plain == "", value).otherwise(_let(moved, rendered))
 
 
 def _between(value: Column, head: str, tail: str, key: str, kind: str) -> Column:
@@ -120,6 +131,14 @@ def _between(value: Column, head: str, tail: str, key: str, kind: str) -> Column
     return F.concat(first, _permute_characters(middle, key, kind), last)
 
 
+def _phone(value: Column, key: str) -> Column:
+    """Keeps the country and leading zeros. The national number alone is replaced, so all spellings of
+    one number agree, with or without the country."""
+    before = F.regexp_extract(value, f"^{_BEFORE_NATIONAL}", 0)
+    national = F.substr(value, F.length(before) + 1)
+    return F.concat(before, _permute_characters(national, key, "phone", least=1))
+
+
 def _card(value: Column, key: str) -> Column:
     """Keeps the first digit, which names the industry, and renews the check digit."""
     payload = _between(F.substr(value, F.lit(1), F.length(value) - 1), "[0-9]", "", key, "card")
@@ -187,7 +206,7 @@ def pseudonym(value: Column, key: str) -> Column:
         "ip": _address(value, key),
         "date": _date(value, key),
         "identity": _between(value, "", "", key, "identity"),
-        "phone": _between(value, r"\+[0-9]{1,3}(?=[^0-9])", "", key, "phone"),
+        "phone": _phone(value, key),
         "card": _card(value, key),
     }
     new = None

@@ -171,6 +171,22 @@ def test_pseudonyms_of_phones_accounts_and_long_addresses(spark):
     assert new[found[14]] == new[found[17]] and all(ipaddress.ip_address(new[value]).version == 6 for value in found[14:])
 
 
+def test_spellings_of_a_phone_number_stay_linked(spark):
+    # made-up numbers: the country's code, and how one number is written
+    numbers = [("1", ["+15551234567", "+1 555 123 4567", "+1 (555) 123-4567", "1-555-123-4567", "(555) 123-4567", "555.123.4567",
+                      "001 555 123 4567"]),
+               ("49", ["+493012345678", "+49 30 12345678", "+49 (0)30 12345678", "0049 30 12345678", "00493012345678", "030 12345678",
+                       "(030) 1234 5678"]),
+               ("353", ["+35312345678", "+353 1 234 5678", "00353 1 234 5678"])]
+    for code, spellings in numbers:
+        docs = spark.createDataFrame(rows(spellings), SCHEMA)
+        new = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+        size = len(spellings[0]) - 1 - len(code)
+        national = {"".join(filter(str.isdigit, text))[-size:] for text in new}
+        assert len(national) == 1 and national != {spellings[0][-size:]}
+        assert new[0].startswith(f"+{code}") and new[1].startswith(f"+{code} ")
+
+
 def test_feistel_network_is_a_permutation(spark):
     pairs = spark.range(17 * 41).select(F.array((F.col("id") % 17).cast("int"), F.floor(F.col("id") / 17).cast("int")).alias("v"))
     moved = pairs.select(pseudonyms.permute(F.col("v"), F.array(F.lit(17), F.lit(41)), "key", "test").alias("m"), "v")
