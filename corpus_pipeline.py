@@ -35,9 +35,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps one row of every group of near copies: that with the smallest id, or one of them if several
+    have it. Rows without an id come last.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own. It is written first, as it
+    would change if the rows were read again in another order."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    groups = near_duplicates(rows.withColumn("_order", order), key="_order")
+    first = groups.where("_order._row = component_id._row").select("_order._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,3 +18,15 @@ def test_stages_keep_clean_documents(spark):
     assert sorted(r.doc_id for r in docs.collect()) == list(range(10))
     packed = pipeline.pack_sequences(spark, docs, "")
     assert {r.doc_id for r in packed.collect()} == set(range(10))
+
+
+def test_one_row_of_each_group_whatever_the_ids(spark):
+    rnd = random.Random(2)
+    texts = [" ".join("".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(80)) for _ in range(5)]
+    # repeated rows, one id for two texts, a text without an id, and one with and without
+    table = [(7, texts[0]), (7, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4]), (9, texts[4])]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+    kept = pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(7, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (9, texts[4])], key=str)
