@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoprank.llm.bpe import decode_column, encode_column
 from shoprank.llm.language import fit_language_model, identify_languages
+from shoprank.llm.lines import drop_common_lines, index_lines
 from shoprank.llm.ngrams import fit_ngram_model, score_documents
 from shoprank.llm.packing import pack_documents
 from shoprank.llm.pseudonyms import pseudonymise
@@ -102,3 +103,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return (score_documents(docs, model)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(int(model.tokens)).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without the lines that ten documents or more share."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return (drop_common_lines(docs, index_lines(docs))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A word is a run of anything but ASCII white space (space, tab .. carriage return).
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,3 +21,15 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     return np.frombuffer(data, np.uint8) if data and data.size else np.empty(0, np.uint8), starts
+
+
+def text_groups(batches: Iterable[pa.RecordBatch], column: int, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` in groups with up to `size` bytes of text in `column`, one row at least."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+        begin = 0
+        while begin < len(ends):
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
