@@ -13,6 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoprank.llm.alignment import align_tokens, count_links, rate_links
 from shoprank.llm.bpe import decode_column, encode_column
 from shoprank.llm.language import fit_language_model, identify_languages
 from shoprank.llm.lines import drop_common_lines, index_lines
@@ -23,6 +24,7 @@ from shoprank.llm.quality import judge_quality
 from shoprank.llm.simhash import near_duplicates
 from shoprank.llm.warc import page_index, write_archives
 from shoprank.session import fresh_dir
+from shoprank.sources.tables import materialize
 
 END_OF_DOCUMENT = 1
 
@@ -110,3 +112,17 @@ def without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     return (drop_common_lines(docs, index_lines(docs))
             .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' tokens by two tokenizers, aligned: sizes, a digest of the groups of tokens that cover
+    the same bytes, and how common the linked pairs of ids are in the corpus."""
+    aligned = align_tokens(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"),
+                           tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups")
+                          .withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    rated = rate_links(aligned, materialize(count_links(aligned), "link-counts"), "row")
+    return (aligned.drop("links").join(rated, "row", "left")
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+                    F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256"))
