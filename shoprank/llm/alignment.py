@@ -58,6 +58,7 @@ class PieceTokens:
         import sentencepiece
 
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self._space = self._model.piece_to_id("▁")  # the library adds none to an empty text
         pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
         self.sizes = np.array([1 if self._model.is_byte(i) else len(piece.replace("▁", " ").encode())
                                for i, piece in enumerate(pieces)])
@@ -65,7 +66,7 @@ class PieceTokens:
             raise ValueError("pieces with a space after a letter cannot be aligned by stretches")
 
     def encode(self, stretches: list[str]) -> tuple[pa.ListArray, np.ndarray]:
-        rows = self._model.encode(stretches, num_threads=1)
+        rows = [row or [self._space] for row in self._model.encode(stretches, num_threads=1)]
         ids = np.fromiter(chain.from_iterable(rows), np.int32)
         return _lists(ids, list(map(len, rows))), self.sizes[ids]
 
@@ -116,17 +117,19 @@ class Aligner:
         a, n_a, bytes_a = self._ends(0, stretches)
         b, n_b, bytes_b = self._ends(1, stretches)
         sizes = np.array([len(stretch.encode()) + 1 for stretch in stretches])
-        joined = (a.join(b, ["stretch", "end"], join_type="full outer", use_threads=False)
+        exact = (bytes_a == sizes) & (bytes_b == sizes)
+        joined = a.join(b, ["stretch", "end"], join_type="full outer", use_threads=False)
+        joined = (joined.filter(pa.array(exact[joined["stretch"].to_numpy()]))
                   .sort_by([("stretch", "ascending"), ("end", "ascending")]))
         stretch = joined["stretch"].to_numpy()
         both = pc.and_(pc.is_valid(joined["a"]), pc.is_valid(joined["b"])).to_numpy()
         # up to each end reach the token that ends there and the one that ends next on the other side
-        links = np.column_stack([pc.fill_null(pc.fill_null_backward(joined[side]), -1).to_numpy() for side in "ab"])
+        links = np.column_stack([pc.fill_null_backward(joined[side]).to_numpy() for side in "ab"])
         n_groups = np.bincount(stretch[both], minlength=len(stretches))
         self._groups += self._written(joined, both, n_groups)
         self._numbers.update(zip(stretches, range(len(self._numbers), len(self._numbers) + len(stretches))))
         self._counts = np.concatenate([self._counts, np.column_stack([n_a, n_b, n_groups])])
-        self._exact = np.append(self._exact, (bytes_a == sizes) & (bytes_b == sizes))
+        self._exact = np.append(self._exact, exact)
         self._link_sizes = np.append(self._link_sizes, np.bincount(stretch, minlength=len(stretches)))
         self._links = np.concatenate([self._links, links.astype(np.int32)])
 

@@ -29,6 +29,8 @@ from shoprank.sources.tables import materialize
 SHARD_LINES = 50_000
 # Lines with at least this share of all lines are indexed for every task, so there are at most 100,000.
 COMMON_SHARE = 1e-5
+# Copies of one text are dealt over this many tasks.
+_SPREAD = 32
 _INDEX_SCHEMA = "shard int, sizes array<int>, bits binary, fingerprints binary, docs binary"
 
 
@@ -196,9 +198,12 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id", te
 
     asked = (rows.select("text", "text_digest").where("text <> ''")
              .mapInArrow(ask, "text_digest binary, digest binary").withColumn("shard", _shard("digest", index.n_shards)))
+    # many rows may have the same text, so each answer goes to several places
     answers = (asked.groupBy("shard").cogroup(index.shards.groupBy("shard"))
                .applyInArrow(answer, "text_digest binary, digest binary")
-               .groupBy("text_digest").agg(F.collect_set("digest").alias("frequent")))
+               .groupBy("text_digest").agg(F.collect_set("digest").alias("frequent"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("part")))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(_SPREAD)).cast("int"))
     kind = rows.schema["key"].dataType.simpleString()
-    return (rows.join(answers, "text_digest", "left").select("key", "text", "frequent")
+    return (rows.join(answers, ["text_digest", "part"], "left").select("key", "text", "frequent")
             .mapInArrow(drop, f"key {kind}, n_lines long, n_dropped long, kept string").withColumnRenamed("key", key))
