@@ -2,10 +2,9 @@
 
 Each task finds the distinct words of its texts and folds the ranked merges
 over their byte arrays, all words at once (`tokens.RankedMerges`); texts are then
-put together from their words' ids. Decoding concatenates the tokens' bytes.
-
-Both are Arrow UDFs over single rows, so there is no shuffle. The rank table, of
-a size fixed by the vocabulary, is broadcast.
+put together from their words' ids. This is an Arrow UDF over single rows, so there is
+no shuffle. Decoding looks each id up in a literal table of the tokens' bytes and
+concatenates them with Spark's own functions.
 """
 
 from __future__ import annotations
@@ -39,15 +38,10 @@ def encode_column(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
 def decode_column(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """`docs` with `decoded`, the bytes that the token ids stand for. Null ids give no bytes;
     an id outside the vocabulary fails."""
-    content = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
-    pieces: list[bytes] = []
-
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        if not pieces:
-            ranks = parse_ranks(content.value)
-            pieces.extend(sorted(ranks, key=ranks.__getitem__))
-        return pa.array([b"".join(map(pieces.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b""
-                         for row in rows], pa.binary())
-
-    return docs.withColumn(decoded, decode(F.col(ids)))
+    ranks = parse_ranks(Path(ranks_path).read_bytes())
+    # each byte is written as the character of the same number, so that pieces can be joined as text
+    names = {rank: token.decode("latin-1") for token, rank in ranks.items()}
+    gap = "\u0100"
+    pieces = F.split(F.lit(gap.join(names[rank] for rank in range(len(names)))), gap)
+    text = F.array_join(F.transform(F.col(ids), lambda i: F.element_at(pieces, i + 1)), "")
+    return docs.withColumn(decoded, F.coalesce(F.encode(text, "ISO-8859-1"), F.lit(b"")))

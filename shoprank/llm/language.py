@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprank.llm.text import utf8_buffer
+from shoprank.llm.text import boxed, unboxed, utf8_buffer
 
 WINDOW = 32
 EXCERPT = 2000
@@ -32,12 +32,14 @@ _BATCH = 2048  # windows that run side by side
 class LanguageModel:
     """`x` [2, 3H, 256] and `h` [2, 3H, H] are the input and recurrent weights of the
     forward and the backward network (gates: update, reset, candidate);
-    `out` [L, 2H + 1] labels a position from both states and a constant."""
+    `out` [L, 2H + 1] labels a position from both states and a constant.
+    Texts in one of the languages rarely score below `least_score`."""
 
     languages: list[str]
     x: np.ndarray
     h: np.ndarray
     out: np.ndarray
+    least_score: float = 0.0
 
 
 def _run(x, h, codes, keep=None):
@@ -178,21 +180,28 @@ def score_texts(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                       docs_per_language: int = 200) -> LanguageModel:
-    """Train on a bounded sample of `labelled`: for each language the
-    `docs_per_language` documents with the smallest hashed key, of each an
-    excerpt at a hashed place. Rows without text or language are left out."""
-    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    order = Window.partitionBy("_lang").orderBy("_order", "_key")
-    chosen = (usable.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.xxhash64(key).alias("_order"))
-              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= docs_per_language)
-              .select("_key").distinct())
+                       docs_per_language: int = 200, held_out: int = 50) -> LanguageModel:
+    """Train on a bounded sample of `labelled`: for each language `docs_per_language` excerpts, in the
+    order of a hash over key and excerpt. Keys may repeat or be null. Rows without text or language are
+    left out. The next `held_out` excerpts of each language, or all if there are none, set the model's
+    `least_score`: three quarters of the way from chance to the lowest of their scores."""
     place = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.greatest(F.length(text) - EXCERPT, F.lit(1))).cast("int")
-    rows = (usable.join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left_semi")
-            .select(F.col(key).alias("k"), F.col(text).substr(place + 1, F.lit(EXCERPT)).alias("t"),
-                    F.col(lang).alias("l")).collect())
-    rows.sort(key=lambda r: (r.k, r.l, r.t))
-    return train([r.t for r in rows], [r.l for r in rows])
+    excerpts = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+                .select(F.col(key).alias("key"), F.col(lang).alias("lang"),
+                        F.col(text).substr(place + 1, F.lit(EXCERPT)).alias("excerpt"))
+                .withColumn("order", F.xxhash64("key", "excerpt")))
+    first = Window.partitionBy("lang").orderBy("order", "excerpt")
+    rows = (excerpts.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= docs_per_language + held_out)
+            .select("lang", "rank", "excerpt").collect())
+    rows.sort(key=lambda row: (row.rank, row.lang))
+    taught = [row for row in rows if row.rank <= docs_per_language]
+    model = train([row.excerpt for row in taught], [row.lang for row in taught])
+    if model.languages:
+        readable = [row for row in rows if any(map(str.isalpha, row.excerpt))]
+        others = [row.excerpt for row in readable if row.rank > docs_per_language] or [row.excerpt for row in readable]
+        chance, scores = 1 / len(model.languages), score_texts(model, pa.array(others, pa.string()))[1]
+        model.least_score = chance + 0.75 * (min([1.0, *scores]) - chance) - 1e-6
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
@@ -211,8 +220,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     if not model.languages:
         return docs.withColumns({prediction: F.lit(UNDETERMINED), score: F.lit(0.0)})
-    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumn("_found", predict(F.col(text)))
-            .withColumns({prediction: F.when(readable, F.col("_found.lang")).otherwise(UNDETERMINED),
-                          score: F.when(readable, F.col("_found.score")).otherwise(0.0)})
-            .drop("_found"))
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = (boxed(docs, text).withColumn("found", predict(F.col("text")))
+             .select("document", "text", F.when(readable, F.col("found.lang")).otherwise(UNDETERMINED).alias(prediction),
+                     F.when(readable, F.col("found.score")).otherwise(0.0).alias(score)))
+    return unboxed(found, docs, [prediction, score], text)

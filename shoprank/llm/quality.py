@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoprank.llm.text import boxed, unboxed
+
 SPACES = r"[\x20\x09-\x0D]+"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -40,34 +42,22 @@ RULES = (
 )
 
 
-def _left(number: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", number, bits)
-
-
-def _right(number: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", number, bits)
-
-
 def _repeated_words() -> Column:
     """Words that lie in a three-word window which the text holds twice or more.
 
-    `_ordered` has the sorted window hashes, each with the window's place in its
-    lowest `_bits` bits; it is null if the count of distinct hashes shows that no
-    window repeats. Neighbours with equal hashes are repeated windows.
+    `_ordered` has the window hashes in order, each with the window's place; it is null if the
+    count of distinct hashes shows that no window repeats. Neighbours with equal hashes are
+    repeated windows.
     """
-    ordered, bits = F.col("_ordered"), F.col("_bits")
-    hash_at = lambda i: _right(F.get(ordered, i), bits)
-    places = F.sort_array(F.transform(
-        F.filter(ordered, lambda w, i: F.coalesce(_right(w, bits) == hash_at(i + 1), F.lit(False))
-                 | F.coalesce(_right(w, bits) == hash_at(i - 1), F.lit(False))),
-        lambda w: w.bitwiseAND(_left(F.lit(1).cast("long"), bits) - 1)))
-    start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-3).cast("long").alias("last"))
+    ordered = F.col("_ordered")
+    same = lambda w, i: F.coalesce(w["hash"] == F.get(ordered, i)["hash"], F.lit(False))
+    places = F.sort_array(F.transform(F.filter(ordered, lambda w, i: same(w, i + 1) | same(w, i - 1)), lambda w: w["place"]))
+    start = F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last"))
     covered = F.aggregate(
         places, start,
-        lambda seen, at: F.struct((seen["words"] + F.least(F.lit(3).cast("long"), at - seen["last"])).alias("words"),
-                                  at.alias("last")),
+        lambda seen, at: F.struct((seen["words"] + F.least(F.lit(3), at - seen["last"])).alias("words"), at.alias("last")),
         lambda seen: seen["words"])
-    return F.coalesce(covered, F.lit(0).cast("long"))
+    return F.coalesce(covered, F.lit(0)).cast("long")
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -75,8 +65,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     words, lines = F.col("_words"), F.col("_lines")
     hashed = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
                          lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    bits = F.col("_bits")
-    numbered = F.transform(F.col("_windows"), lambda h, i: _left(_right(h, bits), bits).bitwiseOR(i.cast("long")))
+    numbered = F.transform(F.col("_windows"), lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
     repeats = F.size(F.array_distinct(F.col("_windows"))) < F.size(F.col("_windows"))
     statistics = {
         "n_words": F.size(words).cast("long"),
@@ -92,7 +81,6 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("_words", F.array_remove(F.split("_text", SPACES), ""))
             .withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
             .withColumn("_windows", hashed)
-            .withColumn("_bits", F.length(F.bin(F.size("_windows"))))
             .withColumn("_ordered", F.when(repeats, F.sort_array(numbered)))
             .select(*[F.col(f"`{c}`") for c in docs.columns if c not in statistics], found)
             .withColumn("base_failed", (F.col("n_words") < 50)
@@ -104,7 +92,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
     """`rules` by rejected rows per second of evaluation, measured on those of about
     `sample_rows` random rows that pass the base test. Every task draws its own share."""
     share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = with_statistics(docs.select(text).sample(share, seed=1), text).where("NOT base_failed").cache()
+    sample = with_statistics(docs.select(F.col(f"`{text}`").alias("text")).sample(share, seed=1), "text").where("NOT base_failed").cache()
 
     def run(condition: str) -> tuple[int, float]:
         began = time.perf_counter()
@@ -132,5 +120,5 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
     verdict = F.when(F.col("base_failed"), False)
     for rule in order_rules(docs, rules, text):
         verdict = verdict.when(F.expr(rule.rejects), False)
-    return (with_statistics(docs, text).withColumn("kept", verdict.otherwise(True))
-            .drop("_text", "_words", "_lines"))
+    found = with_statistics(boxed(docs, text)).withColumn("kept", verdict.otherwise(True))
+    return unboxed(found, docs, [*STATISTICS, "base_failed", "kept"], text)

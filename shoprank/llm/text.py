@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-# A word is a run of anything but ASCII white space (space, tab .. carriage return).
-WORD = r"[^\x20\x09-\x0D]+"
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,3 +32,17 @@ def text_groups(batches: Iterable[pa.RecordBatch], column: int, size: int = 2_00
             end = max(begin + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
+
+
+def boxed(docs: DataFrame, text: str = "text") -> DataFrame:
+    """`docs` as two columns: `text`, and `document` with all others. What an operator adds beside
+    them cannot clash with a column of the documents."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name != text]
+    return docs.select(F.struct(*others).alias("document"), F.col(f"`{text}`").alias("text"))
+
+
+def unboxed(rows: DataFrame, docs: DataFrame, results: Sequence[str] = (), text: str = "text") -> DataFrame:
+    """The columns of `docs`, in their order, and `results`, which replace columns of the same name."""
+    kept = [F.col("text").alias(name) if name == text else F.col(f"document.`{name}`")
+            for name in docs.columns if name not in results]
+    return rows.select(*kept, *results)

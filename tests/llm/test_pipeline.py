@@ -30,3 +30,44 @@ def test_one_row_of_each_group_whatever_the_ids(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(7, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (9, texts[4])], key=str)
+
+
+def prose(rnd, letters, n=90):
+    return " ".join("".join(rnd.choice(letters) for _ in range(rnd.randint(3, 7))) for _ in range(n))
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_columns_of_any_name_come_through(spark):
+    rnd = random.Random(3)
+    names = ["document", "row", "order", "_found", "_words", "_predicted", "_bits", "n_words", "kept", "_row", "found", "key",
+             "language", "sure", "a b", "x.y"]
+    rows = [(i, prose(rnd, "abcdefgh"), "en", *[f"{name} {i}" for name in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    for name, stage in pipeline.STAGES[:-1]:
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows, name
+
+
+def test_clean_documents_stay_without_labels_or_ids(spark):
+    rnd = random.Random(4)
+    texts = [prose(rnd, "abcdefgh") for _ in range(12)]
+    for ids, lang in ((range(12), None), ([None] * 12, "en"), ([5] * 12, "en"), ([None] * 12, None)):
+        docs = spark.createDataFrame([(i, text, lang, "s", 1) for i, text in zip(ids, texts)], SCHEMA)
+        for name, stage in pipeline.STAGES[:-1]:
+            assert stage(spark, docs, "").count() == 12, (name, lang)
+
+
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for name, stage in pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0, name
+
+
+def test_unknown_language_is_rejected_and_known_ones_stay(spark):
+    rnd = random.Random(5)
+    languages = {"en": "abcdefgh", "ru": "абвгдежз", "el": "αβγδεζηθ"}
+    known = [(i, prose(rnd, letters), lang, "s", 1) for lang, letters in languages.items() for i in range(60)]
+    unknown = [(1000 + i, prose(rnd, "אבגדהוזח"), None, "s", 1) for i in range(3)]
+    kept = pipeline.keep_known_languages(spark, spark.createDataFrame(known + unknown, SCHEMA), "").collect()
+    assert sorted(row.doc_id for row in kept) == sorted(row[0] for row in known)
