@@ -16,22 +16,24 @@ from shoprank.llm.packing import pack_documents
 from shoprank.llm.pseudonyms import pseudonymise
 from shoprank.llm.quality import judge_quality
 from shoprank.llm.simhash import near_duplicates
+from shoprank.llm.text import boxed, unboxed
 from shoprank.sources.tables import materialize
 
-# Below this mean probability a text is in no language that the model knows.
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters and those whose language cannot be told."""
-    found = identify_languages(docs, fit_language_model(docs), prediction="_predicted", score="_sure")
-    return (found.where((F.col("_predicted") != UNDETERMINED) & (F.col("_sure") >= LEAST_LANGUAGE_SCORE))
-            .select(*docs.columns))
+    """Drops documents without letters and those whose language cannot be told.
+
+    If no document has a language to learn from, all those with letters stay."""
+    model, rows = fit_language_model(docs), boxed(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(rows, model, prediction="language", score="sure")
+    return unboxed(found.where((F.col("language") != UNDETERMINED) & (F.col("sure") >= model.least_score)), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return unboxed(judge_quality(boxed(docs)).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,11 +42,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Ids may repeat or be null, so rows are told apart by a number of their own. It is written first, as it
     would change if the rows were read again in another order."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    groups = near_duplicates(rows.withColumn("_order", order), key="_order")
-    first = groups.where("_order._row = component_id._row").select("_order._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = materialize(boxed(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    order = F.struct(F.col("document.doc_id").isNull().alias("last"), "document.doc_id", "row")
+    groups = near_duplicates(rows.select("text", order.alias("order")), key="order")
+    first = groups.where("order.row = component_id.row").select("order.row")
+    return unboxed(rows.join(first, "row", "left_semi"), docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprank.operators import ranker, ranking, similarity
+from shoprank.operators import cells, ranker, ranking, similarity
 from shoprank.operators.encoding import decode, encode
 from shoprank.plans.context import Research
 from shoprank.plans.splits import matrix_cells
@@ -28,8 +28,7 @@ LEAST_COSINE = 1e-3
 
 def coded_matrix(r: Research) -> DataFrame:
     train, _ = r.research_split
-    cells = matrix_cells(train)
-    coded = encode(cells, "user_id", r.dictionaries, "user_id", "user_code")
+    coded = encode(matrix_cells(train), "user_id", r.dictionaries, "user_id", "user_code")
     return encode(coded, "item_id", r.dictionaries, "item_id", "item_code")
 
 
@@ -53,16 +52,17 @@ def similar_items_from_factors(spark: SparkSession, data_dir: str, n: int = NEIG
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str, n: int = NEIGHBOURS) -> DataFrame:
-    """SimHash-bucketed top-n cosine neighbours with exact scores."""
+    """Top-n cosine neighbours from an index of cells, with exact scores."""
     vectors = similarity.usable_vectors(RawTables(spark, data_dir).embeddings(), "vec_id", "embedding")
-    return similarity.approx_similar(vectors, n)
+    return cells.similar_by_cells(vectors, n)
 
 
 def factor_neighbours(r: Research, n: int = NEIGHBOURS, iterations: int = ALS_ITERATIONS) -> DataFrame:
     """Up to n cosine neighbours of every trained item.  Items that no chain of users
     connects have orthogonal factors, so near-zero cosines make no neighbours."""
-    vectors = similarity.usable_vectors(item_factors(r, iterations=iterations), "item_id", "features")
-    return similarity.exact_similar(vectors, n, least_score=LEAST_COSINE)
+    vectors = materialize(similarity.usable_vectors(item_factors(r, iterations=iterations), "item_id", "features"),
+                          "item-factors")
+    return cells.similar_by_cells(vectors, n, least_score=LEAST_COSINE)
 
 
 def build_similar_items(spark: SparkSession, data_dir: str, n: int = NEIGHBOURS,

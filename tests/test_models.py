@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoprank.operators import ranker, similarity
+from shoprank.operators import cells, ranker, similarity
 from shoprank.plans import retrain
 from shoprank.sources.readers import RawTables
 
@@ -50,7 +50,7 @@ def test_exact_neighbours_equal_brute_force(spark):
 def test_approximate_neighbours_keep_recall_and_exact_scores(spark, mid_dir):
     vectors = similarity.usable_vectors(RawTables(spark, mid_dir).embeddings(), "vec_id", "embedding")
     exact = similarity.exact_similar(vectors, 5).toPandas()
-    approx = similarity.approx_similar(vectors, 5).toPandas()
+    approx = cells.similar_by_cells(vectors, 5).toPandas()
     pairs = set(zip(exact.item_id_init, exact.item_id_sim))
     found = set(zip(approx.item_id_init, approx.item_id_sim))
     assert len(pairs & found) / len(pairs) >= 0.9
@@ -59,11 +59,44 @@ def test_approximate_neighbours_keep_recall_and_exact_scores(spark, mid_dir):
     assert (approx.item_id_init != approx.item_id_sim).all()
 
 
+def test_clustered_vectors_search_few_cells(spark):
+    # made-up clusters of 50 vectors each
+    compared = {}
+    for n in (1000, 4000):
+        rng = np.random.default_rng(n)
+        points = rng.standard_normal((n // 50, 16)).repeat(50, axis=0) + 0.2 * rng.standard_normal((n, 16))
+        table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+        vectors = similarity.usable_vectors(table, "id", "v").cache()
+        index = cells.build_cells(vectors, 5)
+        unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+        scores = unit @ unit.T
+        np.fill_diagonal(scores, -2)
+        true = {(i, j) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :5].tolist()) for j in row}
+        found = cells.search_cells(vectors, index, 5)
+        pairs = {(r.item_id_init, r.item_id_sim) for r in similarity.rank_pairs(found, 5).collect()}
+        assert len(pairs & true) >= 0.9 * len(true)
+        compared[n] = n * index.searched * n / len(index.centres)
+    assert compared[4000] < 10 * compared[1000]  # 16 times as many for a full search
+
+
+def test_cells_of_odd_vectors(spark):
+    # made-up: one direction for most vectors, two lengths, and too few vectors for neighbours
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(300)] + [(1000 + i, [1.0, float(i)]) for i in range(5)] + [(2000, [1.0] * 9)]
+    vectors = similarity.usable_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    index = cells.build_cells(vectors, 5)
+    found = similarity.rank_pairs(cells.search_cells(vectors, index, 5, block_size=64), 5).collect()
+    kinds = lambda item: item // 1000
+    assert found and all(kinds(r.item_id_init) == kinds(r.item_id_sim) and r.item_id_init != r.item_id_sim for r in found)
+    assert len({r.item_id_init for r in found if r.item_id_init < 1000}) == 300
+    assert cells.similar_by_cells(vectors.limit(0)).count() == 0
+    assert cells.similar_by_cells(vectors.where("item_id = 2000")).count() == 0
+
+
 def test_factorisation_keeps_disjoint_groups_apart(spark):
     # made-up matrix: users 0-29 touch only items 0-9, users 30-59 only items 100-109
-    cells = [(u, i, 1.0 + ((u * 7 + i) % 3)) for u in range(30) for i in range(10) if (u + i) % 3 != 0]
-    cells += [(u, 100 + i, 1.0 + ((u + i) % 2)) for u in range(30, 60) for i in range(10) if (u * i) % 4 != 1]
-    coded = spark.createDataFrame(cells, "user_code int, item_code int, weight double")
+    matrix = [(u, i, 1.0 + ((u * 7 + i) % 3)) for u in range(30) for i in range(10) if (u + i) % 3 != 0]
+    matrix += [(u, 100 + i, 1.0 + ((u + i) % 2)) for u in range(30, 60) for i in range(10) if (u * i) % 4 != 1]
+    coded = spark.createDataFrame(matrix, "user_code int, item_code int, weight double")
     model = similarity.fit_factors(coded, rank=8, iterations=10)
     factors = model.itemFactors.select(F.col("id").alias("item_id"), "features")
     pairs = similarity.exact_similar(similarity.usable_vectors(factors, "item_id", "features"), 5).collect()
