@@ -49,16 +49,18 @@ def latest_properties(props: DataFrame, names: Sequence[str] = SELECTED_PROPERTI
     return wanted.groupBy("item_id").agg(*[latest_value(n).alias(f"{prefix}{n}") for n in names])
 
 
-def item_attributes(props: DataFrame) -> DataFrame:
+def item_attributes(props: DataFrame, selected_only: bool = False) -> DataFrame:
     """The catalogue: every item with any property row, with the stored text of
     its latest availability and its latest category parsed as an integer
-    (unparsable or missing -> 0)."""
+    (unparsable or missing -> 0).  With `selected_only`, only items with a value
+    of a selected property count."""
     p = conform_properties(props)
     # The catalogue is a hash aggregate over all rows; only the two wanted
     # properties (a filter that reaches the scan) go through the sort-based
     # latest-value aggregate.  Both sides come out hash-partitioned by item,
     # so the join needs no further shuffle.
-    items = p.select("item_id").distinct()
+    listed = F.col("property").isin(list(SELECTED_PROPERTIES)) & F.col("value").isNotNull()
+    items = (p.where(listed) if selected_only else p).select("item_id").distinct()
     wanted = p.where(F.col("property").isin("available", "categoryid") & F.col("value").isNotNull())
     latest = wanted.groupBy("item_id").agg(latest_value("available").alias("available"),
                                            latest_value("categoryid").alias("category_text"))

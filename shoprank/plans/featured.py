@@ -35,11 +35,11 @@ def transformed_events(raw: RawTables) -> DataFrame:
     return events.join(items, "item_id", "inner").select(*TRANSFORMED_COLUMNS)
 
 
-def item_table(raw: RawTables) -> DataFrame:
+def item_table(raw: RawTables, selected_only: bool = False) -> DataFrame:
     """One row per catalogued item with kept events: availability (int, 0 if
     missing), category, parent (0 if missing) and popularity rating."""
     events = conform_events(raw.shop_events())
-    attributes = catalog.item_attributes(raw.item_properties())
+    attributes = catalog.item_attributes(raw.item_properties(), selected_only)
     counts = (events.where(F.col("item_id").isNotNull())
               .groupBy("item_id").agg(F.count(F.lit(1)).alias("rating_count"))
               .join(attributes, "item_id", "inner"))
@@ -53,10 +53,11 @@ def item_table(raw: RawTables) -> DataFrame:
         "rating_count", "rating")
 
 
-def featured_events(raw: RawTables) -> DataFrame:
-    """The featured event table (duplicates kept), lazily."""
+def featured_events(raw: RawTables, selected_only: bool = False) -> DataFrame:
+    """The featured event table (duplicates kept), lazily.  With `selected_only`, events of
+    items without a selected property are left out."""
     events = conform_events(raw.shop_events()).drop("event", "transactionid")
-    joined = events.join(item_table(raw).drop("rating_count"), "item_id", "inner")
+    joined = events.join(item_table(raw, selected_only).drop("rating_count"), "item_id", "inner")
     return add_calendar(joined).select(*FEATURED_COLUMNS)
 
 

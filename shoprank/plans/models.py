@@ -15,7 +15,7 @@ from shoprank.plans.context import Research
 from shoprank.plans.splits import matrix_cells
 from shoprank.session import output_root, shared_dir
 from shoprank.sources.readers import RawTables
-from shoprank.sources.tables import materialize, publish, read_published, table_path, write_table
+from shoprank.sources.tables import materialize, write_table
 
 # Research factorisation settings.
 ALS_RANK = 50
@@ -148,11 +148,9 @@ def persist_ranker_artifacts(spark: SparkSession, data_dir: str, trees: int = RA
     model = job.fit()
     path = model_path(spark, "ranker")
     ranker.save(model, path)
-    dict_path = table_path(spark, "id_dictionaries")
-    publish(job.research.dictionaries, dict_path)
+    dictionaries = write_table(job.research.dictionaries, "id_dictionaries")
 
     reloaded = ranker.load(path)
-    dictionaries = read_published(spark, dict_path)
     r = job.research
     rows = job.ranking.drop("categoryid_enc", "parentid_enc")
     recoded = encode(encode(rows, "categoryid", dictionaries, "categoryid", "categoryid_enc"),

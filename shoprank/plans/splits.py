@@ -39,10 +39,12 @@ def label_holdout_split(test: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
 
 
 class RetrainSplits:
-    """Featured events split into train, label window and holdout."""
+    """Featured events split into train, label window and holdout.  The test period is the last
+    `days`, or what a given `split` of the events says."""
 
-    def __init__(self, featured: DataFrame, days: int = TEST_DAYS, holdout_days: int = HOLDOUT_DAYS):
-        split = retrain_split(featured, days)
+    def __init__(self, featured: DataFrame, days: int = TEST_DAYS, holdout_days: int = HOLDOUT_DAYS,
+                 split: DataFrame | None = None):
+        split = split if split is not None else retrain_split(featured, days)
         self.train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         windows = label_holdout_split(test, holdout_days)

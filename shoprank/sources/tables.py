@@ -1,11 +1,12 @@
-"""Publishing tables atomically, without deleting earlier output.
-
-Each write goes to a new `version=<id>` folder below the table path; only
-after the data files are complete is a commit record added under `_commits`.
-Readers open the newest committed version, so a job stopped half-way never
-exposes partial output, a rerun replaces the table for every reader, and no
-earlier files are removed.  Restartable jobs ask `is_published` to skip
-stages whose output is already complete.
+"""Written tables.
+
+`write_table` writes a result to a folder of its own with Spark's Parquet writer, and
+`materialize` an intermediate that several steps read.
+
+Jobs that resume in the folder of an earlier run use `publish`. A stopped write may have
+left files there, which must be neither read nor deleted, so each attempt goes
+to a new `version=<id>` folder, and a record under `_commits` follows once it is complete.
+Readers open the newest recorded version; `is_published` tells which steps are done.
 """
 
 from __future__ import annotations
@@ -69,19 +70,17 @@ def read_published(spark: SparkSession, path: str, schema=None,
     return reader.load(f"{path}/version={version}")
 
 
-def publish_and_read(df: DataFrame, path: str) -> DataFrame:
-    publish(df, path)
-    return read_published(df.sparkSession, path)
-
-
 def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return f"{(root or output_root(spark)).rstrip('/')}/{name}"
+    """Folder for table `name` below `root`, or below a new folder of the session's output root."""
+    return f"{(root or f'{output_root(spark)}/run-{uuid.uuid4().hex[:12]}').rstrip('/')}/{name}"
 
 
 def write_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Publish `df` as table `name` below `root` (default: the session's output
-    root) and return the committed table."""
-    return publish_and_read(df, table_path(df.sparkSession, name, root))
+    """Write `df` as Parquet to the folder `name` below `root`, which must not have one yet, and
+    return the written table. Without `root`, every call makes a new folder; `inputFiles` names it."""
+    path = table_path(df.sparkSession, name, root)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

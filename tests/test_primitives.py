@@ -4,13 +4,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoprank.operators.ordering import number_rows, replicate
 from shoprank.sources.readers import SchemaMismatch, read_parquet
 from shoprank.sources.schemas import SHOP_EVENTS
-from shoprank.sources.tables import is_published, publish, read_published
+from shoprank.sources.tables import is_published, publish, read_published, write_table
 
 
 def test_number_rows_matches_row_number_with_a_hot_group(spark):
@@ -60,6 +61,15 @@ def test_publish_replaces_without_deleting(spark):
     assert len([p for p in os.listdir(path) if p.startswith("version=")]) == 2
 
 
+def test_written_table_is_plain_parquet_of_one_run(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    for x in (1, 2):
+        write_table(spark.createDataFrame([(x,)], "x int"), "t", os.path.join(root, f"run-{x}"))
+    assert [tuple(row) for row in spark.read.parquet(os.path.join(root, "run-2", "t")).collect()] == [(2,)]
+    with pytest.raises(AnalysisException):
+        write_table(spark.createDataFrame([(3,)], "x int"), "t", os.path.join(root, "run-2"))
+
+
 def test_csv_hand_over_round_trips_and_checks_its_header(spark):
     from datetime import datetime
 
@@ -84,13 +94,10 @@ def test_metrics_objects_are_one_json_object_per_row(spark):
     import json
 
     from shoprank.sources.exchange import write_json_objects
-    from shoprank.sources.tables import latest_version
 
     path = os.path.join(tempfile.mkdtemp(prefix="json-"), "m")
     df = spark.createDataFrame([("ranker", 0.5), ("top_popular", 0.25)], "recommender string, recall_5 double")
     write_json_objects(df, path)
-    version, fmt = latest_version(spark, path)
-    folder = os.path.join(path, f"version={version}")
-    lines = [line for f in sorted(os.listdir(folder)) if f.endswith(".json")
-             for line in open(os.path.join(folder, f)).read().splitlines() if line]
-    assert fmt == "json" and sorted(json.loads(line)["recommender"] for line in lines) == ["ranker", "top_popular"]
+    lines = [line for f in sorted(os.listdir(path)) if f.endswith(".json")
+             for line in open(os.path.join(path, f)).read().splitlines() if line]
+    assert sorted(json.loads(line)["recommender"] for line in lines) == ["ranker", "top_popular"]
