@@ -10,21 +10,19 @@ resumes with every user's store intact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from shoprank.operators.delivery import STORE_SIZE
 from shoprank.session import fresh_dir
 from shoprank.streaming import landing_glob
 from shoprank.sources.schemas import LIVE_EVENTS
-from shoprank.streaming.sinks import latest_per_key, write_batch
+from shoprank.streaming.sinks import KeyedSink
 
-STATE_SCHEMA = "event_ids array<bigint>, times array<bigint>, items array<bigint>"
-OUTPUT_SCHEMA = "user_id long, position int, item_id long"
+STATE_SCHEMA = "times array<bigint>, event_ids array<bigint>, items array<bigint>"
 RECENT_COLUMNS = "user_id long, position int, item_id long"
 
 
@@ -40,35 +38,37 @@ def newest_unique(entries: list[tuple[int, int, int]], size: int) -> list[tuple[
     return kept
 
 
-def _update_store(size: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user,) = key
-        store = []
-        if state.exists:
-            ids, times, items = state.get
-            store = list(zip(times, ids, items))
-        for pdf in batches:
-            t = pdf["t"].to_numpy(np.int64)
-            e = pdf["event_id"].to_numpy(np.int64)
-            i = pdf["item_id"].to_numpy(np.int64)
-            # collapse replays and keep the newest rows before the small merge
-            _, first = np.unique(e, return_index=True)
-            t, e, i = t[first], e[first], i[first]
-            top = np.lexsort((e, t))[::-1][:size]
-            t, e, i = t[top], e[top], i[top]
-            store = newest_unique(store + list(zip(t.tolist(), e.tolist(), i.tolist())), size)
-        state.update(([x[1] for x in store], [x[0] for x in store], [x[2] for x in store]))
-        yield pd.DataFrame({"user_id": [user] * len(store),
-                            "position": list(range(1, len(store) + 1)),
-                            "item_id": [x[2] for x in store]})
-    return update
+class RecentItems(StatefulProcessor):
+    """Keeps each user's newest events as one state value and returns the lists of the users in a batch."""
+
+    def __init__(self, size: int):
+        self._size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._store = handle.getValueState("newest", STATE_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        kept = list(zip(*self._store.get() or ([], [], [])))
+        for some in batched(rows, 10_000):  # a user may have any number of events
+            kept = newest_unique(kept + [(row.t, row.event_id, row.item_id) for row in some], self._size)
+        self._store.update(tuple(map(list, zip(*kept))))
+        for position, (_, _, item) in enumerate(kept, 1):
+            yield Row(user_id=key[0], position=position, item_id=item)
+
+    def close(self) -> None:
+        pass
 
 
 def recent_store(stream: DataFrame, size: int = STORE_SIZE) -> DataFrame:
     """Streaming (user_id, position, item_id) rows of every user touched in a batch."""
     events = stream.select("event_id", "user_id", "item_id", F.unix_micros("ts").alias("t"))
-    return events.groupBy("user_id").applyInPandasWithState(
-        _update_store(size), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return events.groupBy("user_id").transformWithState(RecentItems(size), RECENT_COLUMNS, "Update", "None")
+
+
+def use_state_database(spark: SparkSession) -> None:
+    """Streams with state of their own need Spark's RocksDB store. A running stream keeps the store it began with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def live_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -80,14 +80,15 @@ def start_recent_items(spark: SparkSession, source: str, out: str, checkpoint: s
                        size: int = STORE_SIZE, files_per_batch: int = 1):
     """Maintain the store; each micro-batch writes the changed users' lists
     under `out`, keyed by batch id."""
+    use_state_database(spark)
     store = recent_store(live_stream(spark, source, files_per_batch), size)
     return (store.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+            .foreachBatch(KeyedSink(out, RECENT_COLUMNS, ("user_id",)).write)
             .trigger(availableNow=True).start())
 
 
 def read_recent_items(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, RECENT_COLUMNS, ["user_id"])
+    return KeyedSink(out, RECENT_COLUMNS, ("user_id",)).read(spark)
 
 
 def recent_items_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,12 +5,13 @@ the users whose store changed, builds their online list from the stored
 items and the neighbour table, blends it with their offline list and writes
 the result keyed by batch id.  The static inputs (personal lists cut to k,
 the popular list, the neighbour table cut to k) are written once before the
-stream starts, so a micro-batch only joins small keyed tables.
+stream starts. Personal lists lie in buckets of users, and a micro-batch reads
+only the buckets of the users who changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprank.operators import delivery
@@ -18,17 +19,26 @@ from shoprank.plans.recommend import Delivery
 from shoprank.session import fresh_dir
 from shoprank.sources.tables import materialize
 from shoprank.streaming import landing_glob
-from shoprank.streaming.recent import live_stream, recent_store
-from shoprank.streaming.sinks import latest_per_key, write_batch
+from shoprank.streaming.recent import live_stream, recent_store, use_state_database
+from shoprank.streaming.sinks import KeyedSink
 
 BLENDED_COLUMNS = "user_id long, rank int, item_id long"
 
 
+BUCKETS = 128
+
+
+def user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
+
+
 class StaticInputs:
     def __init__(self, personal: DataFrame, popular: DataFrame, neighbours: DataFrame, k: int = 10):
         self.k = k
-        self.personal = materialize(personal.where(F.col("rank") <= k).select("user_id", "rank", "item_id"),
-                                    "stream-personal")
+        folder = fresh_dir(personal.sparkSession, "stream-personal")
+        (personal.where(F.col("rank") <= k).select("user_id", "rank", "item_id", user_bucket().alias("bucket"))
+         .repartition("bucket").write.partitionBy("bucket").parquet(folder))
+        self.personal = personal.sparkSession.read.schema("user_id long, rank int, item_id long, bucket int").parquet(folder)
         self.popular = materialize(popular.select("item_id", "rank"), "stream-popular")
         self.neighbours = materialize(neighbours.where(F.col("rank") <= k), "stream-neighbours")
 
@@ -37,18 +47,23 @@ class StaticInputs:
         recent = changed.where(F.col("position") <= self.k)
         online = delivery.online_recs(recent, self.neighbours, self.k)
         users = changed.select("user_id").distinct()
-        offline = delivery.offline_recs(users, self.personal, self.popular, self.k)
+        buckets = [row.bucket for row in users.select(user_bucket().alias("bucket")).distinct().collect()]
+        listed = self.personal.where(F.col("bucket").isin(buckets)).drop("bucket")
+        offline = delivery.offline_recs(users, listed, self.popular, self.k)
         return delivery.blend(offline, online, "user_id", self.k)
 
 
 def start_recommendations(spark: SparkSession, source: str, inputs: StaticInputs, out: str,
                           checkpoint: str, files_per_batch: int = 1):
+    use_state_database(spark)
     store = recent_store(live_stream(spark, source, files_per_batch))
 
+    sink = KeyedSink(out, BLENDED_COLUMNS, ("user_id",))
+
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
         try:
-            write_batch(inputs.refresh(changed), out, batch_id)
+            sink.write(inputs.refresh(changed), batch_id)
         finally:
             changed.unpersist()
 
@@ -57,7 +72,7 @@ def start_recommendations(spark: SparkSession, source: str, inputs: StaticInputs
 
 
 def read_recommendations(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, BLENDED_COLUMNS, ["user_id"])
+    return KeyedSink(out, BLENDED_COLUMNS, ("user_id",)).read(spark)
 
 
 def recommendations_stream(spark: SparkSession, data_dir: str, k: int = 10,

@@ -1,37 +1,72 @@
-"""Idempotent micro-batch output keyed by batch id.
+"""Idempotent micro-batch output of keyed tables.
 
 `foreachBatch` may replay a batch after a failure.  Each batch is written to
 its own `batch=<id>` folder with a commit record; a replayed batch whose
 folder is already committed is skipped, so every batch lands exactly once.
 The current state of a keyed table is each key's rows from its latest batch.
+
+Batches lie in spans of `SPAN` batches. The last batch of a span also writes a snapshot of the state, so
+that readers open the newest snapshot and at most one span, however long the stream has run.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoprank.sources.tables import is_published, publish
+from shoprank.sources.tables import is_published, latest_version, publish, read_published
+
+SPAN = 20
+
+
+@dataclass(frozen=True)
+class KeyedSink:
+    """A table below `root` with the columns `schema`, of which each batch replaces the rows of its `keys`."""
 
+    root: str
+    schema: str
+    keys: tuple[str, ...]
+    span: int = SPAN
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        spark, span = df.sparkSession, batch_id // self.span
+        path = f"{self._span(span)}/batch={batch_id:012d}"
+        if not is_published(spark, path):
+            publish(df, path)
+        if batch_id % self.span == self.span - 1 and self._folded(spark) < span:
+            publish(self._state(spark).withColumn("folded", F.lit(span)), f"{self.root}/snapshot")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._state(spark).drop("batch")
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    path = batch_path(root, batch_id)
-    if not is_published(df.sparkSession, path):
-        publish(df, path)
+    def _span(self, number: int) -> str:
+        return f"{self.root.rstrip('/')}/span={number:010d}"
 
+    def _folded(self, spark: SparkSession) -> int:
+        """The last span that the newest snapshot holds, or -1."""
+        path = f"{self.root}/snapshot"
+        if latest_version(spark, path) is None:
+            return -1
+        row = read_published(spark, path).select("folded").first()
+        return row.folded if row else -1
 
-def latest_per_key(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    """Rows of each key's most recent committed batch."""
-    commits = (spark.read.schema("version string, format string")
-               .option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/*/_commits")
-               .select("version", F.regexp_extract(F.input_file_name(), r"batch=(\d+)/_commits", 1)
-                       .cast("long").alias("batch")))
-    rows = (spark.read.schema(f"{schema}, batch long, version string").parquet(root)
-            .join(commits, ["batch", "version"], "left_semi"))
-    newest = F.max("batch").over(Window.partitionBy(*keys))
-    return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")) \
-        .drop("_newest", "batch", "version")
+    def _state(self, spark: SparkSession) -> DataFrame:
+        folded = self._folded(spark)
+        rows = read_published(spark, f"{self.root}/snapshot").drop("folded") if folded >= 0 else None
+        folder = self._span(folded + 1)
+        try:
+            commits = (spark.read.schema("version string, format string")
+                       .option("recursiveFileLookup", "true").json(f"{folder}/*/_commits")
+                       .select("version", F.regexp_extract(F.input_file_name(), r"batch=(\d+)/_commits", 1)
+                               .cast("long").alias("batch")))
+            later = (spark.read.schema(f"{self.schema}, batch long, version string").parquet(folder)
+                     .join(F.broadcast(commits), ["batch", "version"], "left_semi").drop("version"))
+            rows = later if rows is None else rows.unionByName(later)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND" or rows is None:
+                raise
+        newest = F.max("batch").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("_newest")

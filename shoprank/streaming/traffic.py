@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoprank.session import fresh_dir
 from shoprank.sources.schemas import REC_REQUESTS
 from shoprank.streaming import landing_glob
-from shoprank.streaming.sinks import latest_per_key, write_batch
+from shoprank.streaming.sinks import KeyedSink
 
 WINDOW_COLUMNS = "window_start timestamp, window_end timestamp, requests long"
 
@@ -33,12 +33,12 @@ def start_traffic(spark: SparkSession, source: str, out: str, checkpoint: str, f
               .parquet(source))
     return (windowed_traffic(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+            .foreachBatch(KeyedSink(out, WINDOW_COLUMNS, ("window_start",)).write)
             .trigger(availableNow=True).start())
 
 
 def read_traffic(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, WINDOW_COLUMNS, ["window_start"])
+    return KeyedSink(out, WINDOW_COLUMNS, ("window_start",)).read(spark)
 
 
 def request_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from shoprank.streaming import ingest as stream_ingest
 from shoprank.streaming import recent as stream_recent
 from shoprank.streaming import recommend as stream_recommend
 from shoprank.streaming import traffic as stream_traffic
+from shoprank.streaming.sinks import KeyedSink
 
 
 def land(df, folder, table, parts, order_col):
@@ -82,6 +83,10 @@ def test_recommendations_stream_equals_batch(spark, small_dir):
     expected = delivery.blend(delivery.offline_recs(users, d.personal(), d.research.popular, 10),
                               d.online(10), "user_id", 10)
     same_rows(got, expected)
+    # a batch of one user reads one bucket of personal lists
+    one = live.limit(1).select("user_id", F.lit(1).alias("position"), "item_id")
+    read = [f for f in inputs.refresh(one).inputFiles() if "/bucket=" in f]
+    assert len({os.path.dirname(f) for f in read}) <= 1
 
 
 def test_traffic_stream_counts_late_rows_once(spark, small_dir):
@@ -99,3 +104,19 @@ def test_traffic_stream_counts_late_rows_once(spark, small_dir):
     same_rows(got, expected)
     total = got.agg(F.sum("requests")).first()[0]
     assert total == 4 * req.select("request_id").distinct().count()
+
+
+def test_readers_open_a_snapshot_and_later_batches_only(spark):
+    sink = KeyedSink(os.path.join(tempfile.mkdtemp(prefix="sink-"), "out"), "k long, v long", ("k",), span=4)
+    state = {}
+    for batch in range(11):
+        keys = {batch % 3, 5 + batch % 2, 100 + batch}
+        state |= {k: batch for k in keys}
+        rows = spark.createDataFrame([(k, batch) for k in keys], "k long, v long").coalesce(1)
+        sink.write(rows, batch)
+        if batch in (3, 6, 7):  # a replayed batch changes nothing
+            sink.write(rows, batch)
+        if batch in (0, 3, 4, 10):
+            found = sink.read(spark)
+            assert dict(map(tuple, found.collect())) == state and found.count() == len(state)
+    assert not [f for f in found.inputFiles() if "/span=0000000000/" in f or "/span=0000000001/" in f]
