@@ -1,7 +1,10 @@
 """Streams must end with the batch answer whatever the batching, replays or
 restarts.  Landing files are made by the test from the small data set."""
 
+import contextlib
+import io
 import os
+import re
 import tempfile
 
 from pyspark.sql import Window
@@ -84,9 +87,10 @@ def test_recommendations_stream_equals_batch(spark, small_dir):
                               d.online(10), "user_id", 10)
     same_rows(got, expected)
     # a batch of one user reads one bucket of personal lists
-    one = live.limit(1).select("user_id", F.lit(1).alias("position"), "item_id")
-    read = [f for f in inputs.refresh(one).inputFiles() if "/bucket=" in f]
-    assert len({os.path.dirname(f) for f in read}) <= 1
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        inputs.refresh(live.limit(1).select("user_id", F.lit(1).alias("position"), "item_id")).explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d+\)", plan.getvalue())
 
 
 def test_traffic_stream_counts_late_rows_once(spark, small_dir):
