@@ -184,7 +184,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     """Train on a bounded sample of `labelled`: for each language `docs_per_language` excerpts, in the
     order of a hash over key and excerpt. Keys may repeat or be null. Rows without text or language are
     left out. The next `held_out` excerpts of each language, or all if there are none, set the model's
-    `least_score`: three quarters of the way from chance to the lowest of their scores."""
+    `least_score`: six tenths of the way from chance to the lowest of their scores."""
     place = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.greatest(F.length(text) - EXCERPT, F.lit(1))).cast("int")
     excerpts = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
                 .select(F.col(key).alias("key"), F.col(lang).alias("lang"),
@@ -200,7 +200,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         readable = [row for row in rows if any(map(str.isalpha, row.excerpt))]
         others = [row.excerpt for row in readable if row.rank > docs_per_language] or [row.excerpt for row in readable]
         chance, scores = 1 / len(model.languages), score_texts(model, pa.array(others, pa.string()))[1]
-        model.least_score = chance + 0.75 * (min([1.0, *scores]) - chance) - 1e-6
+        model.least_score = chance + 0.6 * (min([1.0, *scores]) - chance) - 1e-6
     return model
 
 
