@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprank.operators import ranker, similarity
 from shoprank.plans import history
-from shoprank.streaming import recent, traffic
+from shoprank.streaming import popular, recent, traffic
 
 
 def test_followed_within_an_hour(spark):
@@ -51,7 +51,8 @@ def test_equal_vectors_tie_by_id_in_any_block(spark):
 
 
 @pytest.mark.parametrize("job, table", [(recent.recent_items_stream, "live_events"),
-                                        (traffic.request_traffic_stream, "rec_requests")])
+                                        (traffic.request_traffic_stream, "rec_requests"),
+                                        (popular.popular_now_stream, "live_events")])
 def test_stream_jobs_resume_in_their_folder(spark, small_dir, job, table):
     work = os.path.join(tempfile.mkdtemp(prefix="resume-"), "work")
     first = sorted(job(spark, small_dir, work_dir=work).collect())
