@@ -38,9 +38,9 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret in `spark.shoprank.pseudonymKey`. Where it is not set, a new one for
-    each run: pseudonyms then agree within the run, and nobody can undo them."""
-    return spark.conf.get("spark.shoprank.pseudonymKey", None) or secrets.token_hex(16)
+    """The secret in `spark.shoprank.pseudonymSecret`, a name that Spark leaves out of its logs. Where it is
+    not set, a new one for each run: pseudonyms then agree within the run, and nobody can undo them."""
+    return spark.conf.get("spark.shoprank.pseudonymSecret", None) or secrets.token_hex(16)
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

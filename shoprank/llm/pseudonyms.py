@@ -25,6 +25,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoprank.llm.text import boxed, unboxed
+
 ROUNDS = 8
 
 # Dates from 1900 to 2099 are 73,049 days, which is 17 * 4297.
@@ -85,7 +87,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def permute(digits: Column, bases: Column, key: str, kind: str) -> Column:
+def permute(digits: Column, bases: Column, key: Column | str, kind: str) -> Column:
     """The Feistel network: `digits` (array of numbers, each below its entry in `bases`)
     under the permutation that `key` and `kind` choose."""
     def keyed_round(now: Column, number: Column) -> Column:
@@ -102,7 +104,7 @@ def permute(digits: Column, bases: Column, key: str, kind: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), digits.cast("array<int>"), keyed_round)
 
 
-def _permute_characters(value: Column, key: str, kind: str, least: int = 0) -> Column:
+def _permute_characters(value: Column, key: Column, kind: str, least: int = 0) -> Column:
     """Letters become letters of the same case and digits become digits; other
     characters stay. The pseudonym does not depend on case or on separators.
     With `least` 1, the first character is a digit from 1 to 9 and becomes another such."""
@@ -124,14 +126,14 @@ def _permute_characters(value: Column, key: str, kind: str, least: int = 0) -> C
     return F.when(plain == "", value).otherwise(_let(moved, rendered))
 
 
-def _between(value: Column, head: str, tail: str, key: str, kind: str) -> Column:
+def _between(value: Column, head: str, tail: str, key: Column, kind: str) -> Column:
     """As above, but what `head` and `tail` match at the ends stays."""
     first, last = F.regexp_extract(value, f"^(?:{head})", 0), F.regexp_extract(value, f"(?:{tail})$", 0)
     middle = F.substr(value, F.length(first) + 1, F.length(value) - F.length(first) - F.length(last))
     return F.concat(first, _permute_characters(middle, key, kind), last)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """Keeps the country and leading zeros. The national number alone is replaced, so all spellings of
     one number agree, with or without the country."""
     before = F.regexp_extract(value, f"^{_BEFORE_NATIONAL}", 0)
@@ -139,7 +141,7 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(before, _permute_characters(national, key, "phone", least=1))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     """Keeps the first digit, which names the industry, and renews the check digit."""
     payload = _between(F.substr(value, F.lit(1), F.length(value) - 1), "[0-9]", "", key, "card")
 
@@ -151,7 +153,7 @@ def _card(value: Column, key: str) -> Column:
                   _let(payload, checked)).otherwise(value)
 
 
-def _account(value: Column, key: str) -> Column:
+def _account(value: Column, key: Column) -> Column:
     """Keeps the country of an IBAN and renews the check digits."""
     country, rest = F.substring(value, 1, 2), F.substr(value, F.lit(5))
 
@@ -165,7 +167,7 @@ def _account(value: Column, key: str) -> Column:
         _permute_characters(rest, key, "iban"), lambda new: F.concat(country, check_digits(new), new))).otherwise(value)
 
 
-def _long_address(value: Column, key: str) -> Column:
+def _long_address(value: Column, key: Column) -> Column:
     """An IPv6 address as all of its eight groups, so that its spellings agree."""
     ends = F.transform(F.split(value, "::"), lambda end: F.filter(F.split(end, ":"), lambda group: group != ""))
     left, right = F.get(ends, F.lit(0)), F.coalesce(F.get(ends, F.lit(1)), F.array().cast("array<string>"))
@@ -177,12 +179,12 @@ def _long_address(value: Column, key: str) -> Column:
     return F.when((missing > 0) | (missing == 0) & ~value.contains("::"), shown).otherwise(value)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     octets = F.split(value, r"\.").cast("array<int>")
     return F.array_join(permute(octets, F.array(*[F.lit(256)] * 4), key, "ip").cast("array<string>"), ".")
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Year first, or day first; with two numbers that only fit month first, month first."""
     new = value
     for pattern, shape in (("MM/dd/yyyy", r"^[0-9]{2}/"), ("dd/MM/yyyy", r"^[0-9]{2}/"),
@@ -196,7 +198,7 @@ def _date(value: Column, key: str) -> Column:
     return new
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one found value; a value that fails its validation stays."""
     by_kind = {
         "email": _between(value, "", r"\.[A-Za-z0-9-]+", key, "email"),
@@ -221,9 +223,14 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Everything else in the text stays, and only addresses may change in length. Null stays null, and
     texts without such data stay as they are.
+
+    Who has the key can undo the pseudonyms. It is read from a table of one row, so that it does not
+    stand in query plans, which Spark prints and logs.
     """
-    whole = F.col(text)
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    whole = F.col("text")
     pieces = F.split(whole, ANY)
-    values = F.transform(F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
+    values = F.transform(F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, F.col("key")))
     rebuilt = F.array_join(F.zip_with(pieces, values, lambda piece, value: F.concat(piece, F.coalesce(value, F.lit("")))), "")
-    return docs.withColumn(text, F.when(whole.rlike("[0-9@]|::") & whole.rlike(ANY), rebuilt).otherwise(whole))
+    replaced = F.when(whole.rlike("[0-9@]|::") & whole.rlike(ANY), rebuilt).otherwise(whole)
+    return unboxed(boxed(docs, text).withColumn("key", secret).withColumn("text", replaced), docs, text=text)

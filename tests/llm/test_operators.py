@@ -1,6 +1,8 @@
 """The corpus operators against brute force, round trips and held-out accuracy, on small made-up rows."""
 
 import base64
+import contextlib
+import io
 import ipaddress
 import os
 import random
@@ -146,6 +148,10 @@ def test_pseudonyms_keep_formats_and_links(spark, none):
     assert new[4].startswith('token = "') and "24be64439e" not in new[4]
     assert new[5] != texts[5] and spark.range(1).select(F.lit(new[5][5:]).cast("date")).first()[0]
     assert pseudonyms.pseudonymise(none, "key").count() == 0
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        pseudonyms.pseudonymise(docs, "made-up-key").explain("extended")
+    assert "Physical Plan" in plan.getvalue() and "made-up-key" not in plan.getvalue()
 
 
 def test_pseudonyms_of_phones_accounts_and_long_addresses(spark):
