@@ -86,6 +86,20 @@ LEFT JOIN uf USING (user_id)
 WHERE h.user_id IN (SELECT user_id FROM ({HOLDOUT_SQL}))
 """
 
+# The training rows with a cart add; the others are a seeded sample.
+TRAINING_POSITIVES_SQL = f"""
+WITH d AS ({ID_DICTIONARIES_SQL}), uf AS ({USER_FEATURES_SQL})
+SELECT l."timestamp", l.user_id, l.item_id, l.available, l.categoryid, l.parentid, l.istransaction,
+       l.day_of_week, l.day, l.hour, l.rating, l.target,
+       dc.code AS categoryid_enc, dp.code AS parentid_enc,
+       COALESCE(uf.item_id_week, 0) AS item_id_week, COALESCE(uf.item_viewed, 0) AS item_viewed,
+       COALESCE(uf.rating_avg, 0) AS rating_avg, COALESCE(uf.rating_std, 0) AS rating_std
+FROM ({LABELS_SQL}) l
+JOIN d dc ON dc.dictionary = 'categoryid' AND dc.value = l.categoryid
+JOIN d dp ON dp.dictionary = 'parentid' AND dp.value = l.parentid
+LEFT JOIN uf USING (user_id) WHERE l.target = 1
+"""
+
 TRAINING_CLASS_COUNTS_SQL = f"""
 WITH l AS ({LABELS_SQL}),
 pos AS (SELECT user_id, count(*) AS n FROM l WHERE target = 1 GROUP BY user_id),

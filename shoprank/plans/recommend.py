@@ -119,12 +119,17 @@ def blended_requests(raw_requests: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]).select("request_id", "user_id", "ts", "k"))
 
 
+def largest_k(requests: DataFrame) -> int:
+    """How many entries of a list are ever asked for, at least one."""
+    return max(requests.agg(F.max("k")).first()[0] or 1, 1)
+
+
 def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged blended request in batch, each with its own k and
     only the live events known at its time."""
     d = Delivery(spark, data_dir)
     requests = blended_requests(d.raw.rec_requests())
-    return delivery.answer_requests(requests, d.live(), d.personal(), d.research.popular, d.neighbours())
+    return delivery.answer_requests(requests, d.live(), d.personal_top(largest_k(requests)), d.research.popular, d.neighbours())
 
 
 # Reference SQL --------------------------------------------------------------
