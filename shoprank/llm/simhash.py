@@ -155,9 +155,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
                     [pa.array(key.astype(np.int32)), pa.array(part[owner]), pa.array(first)], ["k", "p", "first"])
 
     keys = prints.select("_print").mapInArrow(keyed, "k int, p long, first byte")
-    other = keys.select("k", F.col("p").alias("q"))
+    # Spark takes the keys to be as small as the fingerprints they come from, and would broadcast them
+    other = keys.select("k", F.col("p").alias("q")).hint("merge")
     near = F.expr(f"p < q AND bit_count(p ^ q) <= {int(max_distance)} AND {_once()}")
-    return keys.alias("keys").join(other.alias("other"), F.expr("keys.k = other.k") & near).select(F.col("p").alias("a"), F.col("q").alias("b")).distinct()
+    return (keys.alias("keys").join(other.alias("other"), F.expr("keys.k = other.k") & near)
+            .select(F.col("p").alias("a"), F.col("q").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -172,9 +174,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
                                            "_text", shingle_words).select("_key", "_print"), "fingerprints")
     lowest = materialize(marked.groupBy("_print").agg(F.min("_key").alias("_first")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(lowest, max_distance))
-    joined = lowest.join(groups, lowest["_print"] == groups["node"], "left")
+    joined = lowest.join(groups.hint("merge"), lowest["_print"] == groups["node"], "left")
     members = joined.select("_print", F.coalesce("component", "_print").alias("_group"), "_first")
     smallest = members.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    component = members.join(smallest, "_group").select("_print", "component_id")
-    return marked.join(component, "_print").select(
+    component = members.join(smallest.hint("merge"), "_group").select("_print", "component_id")
+    return marked.join(component.hint("merge"), "_print").select(
         F.col("_key").alias(key), F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoprank.llm import language, merkle, ngrams, packing, pseudonyms, quality, simhash, tokens, warc
 from shoprank.llm.bpe import decode_column, encode_column
 from shoprank.llm.token_counts import TokenTree, count_after_edits
+from shoprank.sources.tables import materialize
 
 SCHEMA = "doc_id long, text string, lang string, kept string, _extra string"
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "aaaaaaaaaaaa", "it's  12 é½　x \x00", "\ta b\r\n\r\n c ", "日本語 🙂🙂", "word " * 5000,
@@ -131,6 +132,13 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    prints = materialize(spark.range(100).select(F.xxhash64("id").alias("_print")), "prints")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        simhash.fingerprint_links(prints).explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+
+
 def test_pseudonyms_keep_formats_and_links(spark, none):
     # made-up values
     texts = ["card 4785380592391139, 4785-3805-9239-1139", "not a card 4785380592391138", "Ann.B9@mail.example.com",
