@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours and itself. Each step keeps the components, and the links
     shrink to stars around the smallest nodes in about log(n) rounds. Every
     round is written to the shared checkpoint folder, so that a lost executor
-    costs one round and plans stay short.
+    costs one round and plans stay short. The joins are never broadcast: the files
+    of links are many times smaller than the links in the driver's memory.
     """
     both = F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
                    F.struct(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -25,10 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         around = edges.select(F.inline(both))
         lowest = around.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = around.where("v > u").join(lowest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+        large = (around.where("v > u").join(lowest.hint("merge"), "u")
+                 .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
         # now a > b: each node joins itself and its smaller neighbours to the smallest of them
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = (large.join(lowest.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(lowest.select("a", F.col("m").alias("b"))).distinct())
         edges = materialize(small, "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoprank.llm import language, merkle, ngrams, packing, pseudonyms, quality, simhash, tokens, warc
 from shoprank.llm.bpe import decode_column, encode_column
+from shoprank.llm.components import connected_components
 from shoprank.llm.token_counts import TokenTree, count_after_edits
 from shoprank.sources.tables import materialize
 
@@ -139,6 +140,18 @@ def test_keys_of_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
 
 
+def test_components_need_no_broadcast(spark):
+    links = spark.range(99).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        found = connected_components(links).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(100)]
+
+
 def test_pseudonyms_keep_formats_and_links(spark, none):
     # made-up values
     texts = ["card 4785380592391139, 4785-3805-9239-1139", "not a card 4785380592391138", "Ann.B9@mail.example.com",
