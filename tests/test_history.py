@@ -41,6 +41,20 @@ def test_ranker_splits_on_sets_of_weekdays(spark):
     assert ends[1].lo > 0.5 > ends[0].hi
 
 
+def test_ranker_takes_any_number_of_availability_values(spark):
+    # made-up label: the stored availability, one of 100 numbers or none, decides it
+    values = [None, *range(-50, 50)]
+    rows = [(1, 1, values[i % 101], 0, i % 7, 1, 0, 0.0, 0.0, 1, 0.0, 0.0, int(i % 101 % 3 == 0)) for i in range(2020)]
+    kinds = ["int"] * 7 + ["double", "double", "long", "double", "double", "int"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(ranker.FEATURES + ["target"], kinds)))
+    model = ranker.fit_ranker(df.where("available is null or available <> 49"), iterations=1, depth=1)
+    scored = ranker.score(model, df)  # 49 is new to the model
+    assert scored.count() == 2020
+    ends = scored.where("available <> 49").groupBy("target").agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
+    ends = {int(r.target): r for r in ends.collect()}
+    assert ends[1].lo > 0.5 > ends[0].hi
+
+
 def test_equal_vectors_tie_by_id_in_any_block(spark):
     rows = [(i, [float((i % 9 + 1) ** k % 7 + 0.1) for k in range(6)]) for i in range(90)]
     vectors = similarity.usable_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
