@@ -28,7 +28,7 @@ def visitors_by_window(stream: DataFrame, width: str = "24 hours", slide: str =
     return seen.dropDuplicates().groupBy(*KEYS).agg(F.count("*").alias("users"))
 
 
-def start_popular(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
+def start_popular(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None):
     use_state_database(spark)
     return (visitors_by_window(live_stream(spark, source, files_per_batch)).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(KeyedSink(out, VISITORS, KEYS).write).trigger(availableNow=True).start())

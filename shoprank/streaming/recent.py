@@ -18,7 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from shoprank.operators.delivery import STORE_SIZE
 from shoprank.session import fresh_dir
-from shoprank.streaming import landing_glob
+from shoprank.streaming import landing_files, landing_glob
 from shoprank.sources.schemas import LIVE_EVENTS
 from shoprank.streaming.sinks import KeyedSink
 
@@ -71,13 +71,12 @@ def use_state_database(spark: SparkSession) -> None:
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def live_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(LIVE_EVENTS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def live_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    return landing_files(spark, source, LIVE_EVENTS, files_per_batch)
 
 
 def start_recent_items(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       size: int = STORE_SIZE, files_per_batch: int = 1):
+                       size: int = STORE_SIZE, files_per_batch: int | None = None):
     """Maintain the store; each micro-batch writes the changed users' lists
     under `out`, keyed by batch id."""
     use_state_database(spark)

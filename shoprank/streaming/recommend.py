@@ -54,7 +54,7 @@ class StaticInputs:
 
 
 def start_recommendations(spark: SparkSession, source: str, inputs: StaticInputs, out: str,
-                          checkpoint: str, files_per_batch: int = 1):
+                          checkpoint: str, files_per_batch: int | None = None):
     use_state_database(spark)
     store = recent_store(live_stream(spark, source, files_per_batch))
 

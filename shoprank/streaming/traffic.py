@@ -4,7 +4,7 @@ Repeated log rows (same request_id) are dropped with streaming
 de-duplication, then requests are counted per 60-second window sliding every
 15 seconds.  No watermark is set because a late row, however late, must
 still count; both the seen ids and the window counts live in checkpointed
-state (a RocksDB state store suits large logs).  Each micro-batch writes the
+state, in RocksDB on local disk.  Each micro-batch writes the
 windows it changed, keyed by batch id.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shoprank.session import fresh_dir
 from shoprank.sources.schemas import REC_REQUESTS
-from shoprank.streaming import landing_glob
+from shoprank.streaming import landing_files, landing_glob
+from shoprank.streaming.recent import use_state_database
 from shoprank.streaming.sinks import KeyedSink
 
 WINDOW_COLUMNS = "window_start timestamp, window_end timestamp, requests long"
@@ -28,9 +29,10 @@ def windowed_traffic(stream: DataFrame, width: str = "1 minute", slide: str = "1
                           "requests")
 
 
-def start_traffic(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
-    stream = (spark.readStream.schema(REC_REQUESTS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+def start_traffic(spark: SparkSession, source: str, out: str, checkpoint: str,
+                  files_per_batch: int | None = None):
+    use_state_database(spark)
+    stream = landing_files(spark, source, REC_REQUESTS, files_per_batch)
     return (windowed_traffic(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(KeyedSink(out, WINDOW_COLUMNS, ("window_start",)).write)

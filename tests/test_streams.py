@@ -110,6 +110,14 @@ def test_traffic_stream_counts_late_rows_once(spark, small_dir):
     assert total == 4 * req.select("request_id").distinct().count()
 
 
+def test_small_files_share_a_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="small-files-")
+    RawTables(spark, small_dir).rec_requests().repartition(9).write.parquet(f"{work}/rec_requests.parquet")
+    query = stream_traffic.start_traffic(spark, f"{work}/rec_requests*.parquet", f"{work}/out", f"{work}/ckpt")
+    query.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 1
+
+
 def test_readers_open_a_snapshot_and_later_batches_only(spark):
     sink = KeyedSink(os.path.join(tempfile.mkdtemp(prefix="sink-"), "out"), "k long, v long", ("k",), span=4)
     state = {}
