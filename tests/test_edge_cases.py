@@ -10,6 +10,7 @@ from shoprank.functions.columns import is_event, is_transaction, minute_time
 from shoprank.operators import candidates, catalog, delivery, evaluation, explore, features, monitoring, ranking, splits
 from shoprank.operators.encoding import build_dictionaries
 from shoprank.operators.features import add_calendar
+from shoprank.plans import recommend
 
 
 def test_purchase_and_cart_flags(spark):
@@ -185,3 +186,14 @@ def test_partition_count_for_large_inputs():
 
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // (200 * 1024 ** 2)
+
+
+def test_histories_are_cut_before_they_meet_the_holdout(spark, small_dir, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many users in the holdout
+    try:
+        recommend.Delivery(spark, small_dir).personal_top(5).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("LeftSemi") < plan.index("WindowGroupLimit")
