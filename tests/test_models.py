@@ -79,6 +79,17 @@ def test_clustered_vectors_search_few_cells(spark):
     assert compared[4000] < 10 * compared[1000]  # 16 times as many for a full search
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """Made-up vectors without clusters, so that most cells must be searched."""
+    table = spark.range(12_000).select("id", F.array(*[F.randn(i) for i in range(6)]).alias("v"))
+    return similarity.usable_vectors(table, "id", "v").cache()
+
+
+def test_exact_search_copies_vectors_to_few_blocks(scattered):
+    assert similarity.blocked_top_n(scattered, ["dim"], 5).count() <= 12_000 * 5 * 8
+
+
 def test_cells_of_odd_vectors(spark):
     # made-up: one direction for most vectors, two lengths, and too few vectors for neighbours
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(300)] + [(1000 + i, [1.0, float(i)]) for i in range(5)] + [(2000, [1.0] * 9)]
