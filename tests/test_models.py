@@ -90,6 +90,11 @@ def test_exact_search_copies_vectors_to_few_blocks(scattered):
     assert similarity.blocked_top_n(scattered, ["dim"], 5).count() <= 12_000 * 5 * 8
 
 
+def test_cell_search_copies_vectors_to_few_tasks(scattered):
+    centres = cells.fit_centres(scattered.limit(1000).toPandas()["vec"].tolist(), 100)
+    assert cells.search_cells(scattered, cells.CellIndex(centres, 90, 1.0), 5).count() <= 12_000 * 5 * 8
+
+
 def test_cells_of_odd_vectors(spark):
     # made-up: one direction for most vectors, two lengths, and too few vectors for neighbours
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(300)] + [(1000 + i, [1.0, float(i)]) for i in range(5)] + [(2000, [1.0] * 9)]
