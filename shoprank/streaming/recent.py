@@ -1,68 +1,42 @@
 """Per-user recent-item store maintained over the live event stream.
 
-State per user: its newest events (event_id, time, item), at most the store
-size, newest first by (ts, event_id).  A replayed event (same event_id) is
-ignored; a late event takes its place by time, not by arrival; events older
-than the kept ones fall out.  The state is checkpointed, so a restart
-resumes with every user's store intact.
+The store holds each user's newest events, at most the store size, newest first
+by (ts, event_id). A micro-batch cuts its own events to the newest of each user,
+merges them with the stored lists of these users and writes the new lists. A
+replayed event (same event_id) is ignored; a late event takes its place by time,
+not by arrival; events older than the kept ones fall out. The lists are written
+once per batch and the stream's progress is checkpointed, so a restart resumes
+with every user's store intact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
-
-from shoprank.operators.delivery import STORE_SIZE
+from shoprank.operators.delivery import STORE_SIZE, newest_events
 from shoprank.session import fresh_dir
 from shoprank.streaming import landing_files, landing_glob
 from shoprank.sources.schemas import LIVE_EVENTS
 from shoprank.streaming.sinks import KeyedSink
 
-STATE_SCHEMA = "times array<bigint>, event_ids array<bigint>, items array<bigint>"
-RECENT_COLUMNS = "user_id long, position int, item_id long"
-
-
-def newest_unique(entries: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, int]]:
-    """The `size` newest (time, event_id, item) entries, one per event_id."""
-    kept, seen = [], set()
-    for entry in sorted(entries, reverse=True):
-        if entry[1] not in seen:
-            seen.add(entry[1])
-            kept.append(entry)
-            if len(kept) == size:
-                break
-    return kept
-
-
-class RecentItems(StatefulProcessor):
-    """Keeps each user's newest events as one state value and returns the lists of the users in a batch."""
-
-    def __init__(self, size: int):
-        self._size = size
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._store = handle.getValueState("newest", STATE_SCHEMA)
+STORE_COLUMNS = "user_id long, position int, item_id long, event_id long, ts timestamp"
+EVENT_COLUMNS = ["event_id", "user_id", "item_id", "ts"]
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        kept = list(zip(*self._store.get() or ([], [], [])))
-        for some in batched(rows, 10_000):  # a user may have any number of events
-            kept = newest_unique(kept + [(row.t, row.event_id, row.item_id) for row in some], self._size)
-        self._store.update(tuple(map(list, zip(*kept))))
-        for position, (_, _, item) in enumerate(kept, 1):
-            yield Row(user_id=key[0], position=position, item_id=item)
 
-    def close(self) -> None:
-        pass
+class RecentStore:
+    """The newest `size` events of every user, kept below `root`."""
 
+    def __init__(self, root: str, size: int = STORE_SIZE):
+        self.size = size
+        self.lists = KeyedSink(root, STORE_COLUMNS, ("user_id",))
 
-def recent_store(stream: DataFrame, size: int = STORE_SIZE) -> DataFrame:
-    """Streaming (user_id, position, item_id) rows of every user touched in a batch."""
-    events = stream.select("event_id", "user_id", "item_id", F.unix_micros("ts").alias("t"))
-    return events.groupBy("user_id").transformWithState(RecentItems(size), RECENT_COLUMNS, "Update", "None")
+    def add(self, events: DataFrame, batch_id: int) -> None:
+        """Write the lists of the users with `events`, which are those of a micro-batch."""
+        new = newest_events(events, self.size)
+        if batch_id > 0:
+            stored = self.lists.read(events.sparkSession).join(new.select("user_id"), "user_id", "left_semi")
+            new = newest_events(new.select(*EVENT_COLUMNS).unionByName(stored.select(*EVENT_COLUMNS)), self.size)
+        self.lists.write(new, batch_id)
 
 
 def use_state_database(spark: SparkSession) -> None:
@@ -79,15 +53,12 @@ def start_recent_items(spark: SparkSession, source: str, out: str, checkpoint: s
                        size: int = STORE_SIZE, files_per_batch: int | None = None):
     """Maintain the store; each micro-batch writes the changed users' lists
     under `out`, keyed by batch id."""
-    use_state_database(spark)
-    store = recent_store(live_stream(spark, source, files_per_batch), size)
-    return (store.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(KeyedSink(out, RECENT_COLUMNS, ("user_id",)).write)
-            .trigger(availableNow=True).start())
+    return (live_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(RecentStore(out, size).add).trigger(availableNow=True).start())
 
 
 def read_recent_items(spark: SparkSession, out: str) -> DataFrame:
-    return KeyedSink(out, RECENT_COLUMNS, ("user_id",)).read(spark)
+    return RecentStore(out).lists.read(spark).select("user_id", "position", "item_id")
 
 
 def recent_items_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from shoprank.plans.recommend import Delivery
 from shoprank.session import fresh_dir
 from shoprank.sources.tables import materialize
 from shoprank.streaming import landing_glob
-from shoprank.streaming.recent import live_stream, recent_store, use_state_database
+from shoprank.streaming.recent import RecentStore, live_stream
 from shoprank.streaming.sinks import KeyedSink
 
 BLENDED_COLUMNS = "user_id long, rank int, item_id long"
@@ -55,19 +55,13 @@ class StaticInputs:
 
 def start_recommendations(spark: SparkSession, source: str, inputs: StaticInputs, out: str,
                           checkpoint: str, files_per_batch: int | None = None):
-    use_state_database(spark)
-    store = recent_store(live_stream(spark, source, files_per_batch))
+    store, sink = RecentStore(f"{out}/recent"), KeyedSink(out, BLENDED_COLUMNS, ("user_id",))
 
-    sink = KeyedSink(out, BLENDED_COLUMNS, ("user_id",))
+    def each_batch(events: DataFrame, batch_id: int) -> None:
+        store.add(events, batch_id)
+        sink.write(inputs.refresh(store.lists.read_batch(events.sparkSession, batch_id)), batch_id)
 
-    def each_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            sink.write(inputs.refresh(changed), batch_id)
-        finally:
-            changed.unpersist()
-
-    return (store.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return (live_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(each_batch).trigger(availableNow=True).start())
 
 

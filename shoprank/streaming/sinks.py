@@ -32,8 +32,7 @@ class KeyedSink:
     span: int = SPAN
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        spark, span = df.sparkSession, batch_id // self.span
-        path = f"{self._span(span)}/batch={batch_id:012d}"
+        spark, span, path = df.sparkSession, batch_id // self.span, self._batch(batch_id)
         if not is_published(spark, path):
             publish(df, path)
         if batch_id % self.span == self.span - 1 and self._folded(spark) < span:
@@ -42,6 +41,13 @@ class KeyedSink:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._state(spark).drop("batch")
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return read_published(spark, self._batch(batch_id), self.schema)
+
+    def _batch(self, batch_id: int) -> str:
+        return f"{self._span(batch_id // self.span)}/batch={batch_id:012d}"
+
     def _span(self, number: int) -> str:
         return f"{self.root.rstrip('/')}/span={number:010d}"
 

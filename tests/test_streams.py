@@ -71,6 +71,19 @@ def test_recent_store_with_late_events_replays_and_restart(spark, small_dir):
     same_rows(got, delivery.recent_items(live.unionByName(late), 11))
 
 
+def test_recent_store_writes_only_users_of_the_batch(spark):
+    # made-up events: (event_id, user_id, item_id, second)
+    events = lambda *rows: spark.createDataFrame(rows, "event_id long, user_id long, item_id long, s long") \
+        .withColumn("ts", F.timestamp_seconds("s"))
+    store = stream_recent.RecentStore(os.path.join(tempfile.mkdtemp(prefix="store-"), "out"), size=2)
+    store.add(events((1, 1, 10, 5), (2, 1, 11, 6), (3, 2, 12, 5)), 0)
+    late, replayed, new = (4, 1, 13, 1), (2, 1, 11, 6), (5, 1, 14, 9)
+    store.add(events(late, replayed, new), 1)
+    rows = lambda df: sorted((r.user_id, r.position, r.item_id) for r in df.collect())
+    assert rows(store.lists.read_batch(spark, 1)) == [(1, 1, 14), (1, 2, 11)]
+    assert rows(store.lists.read(spark)) == [(1, 1, 14), (1, 2, 11), (2, 1, 12)]
+
+
 def test_recommendations_stream_equals_batch(spark, small_dir):
     work = tempfile.mkdtemp(prefix="recs-")
     landing = os.path.join(work, "landing")
