@@ -95,6 +95,12 @@ def test_cell_search_copies_vectors_to_few_tasks(scattered):
     assert cells.search_cells(scattered, cells.CellIndex(centres, 90, 1.0), 5).count() <= 12_000 * 5 * 8
 
 
+def test_repeated_pairs_take_one_place():
+    found = similarity.first_pairs(np.array([1, 0, 0, 0, 0]), np.array([7, 9, 9, 8, 7]), np.array([0.5, 0.9, 0.9, 0.2, 0.2]), 2)
+    assert list(zip(*(part.tolist() for part in found))) == [(0, 9, 0.9), (0, 7, 0.2), (1, 7, 0.5)]
+    assert not len(similarity.first_pairs(np.zeros(0, int), np.zeros(0, int), np.zeros(0), 2)[0])
+
+
 def test_cells_of_odd_vectors(spark):
     # made-up: one direction for most vectors, two lengths, and too few vectors for neighbours
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(300)] + [(1000 + i, [1.0, float(i)]) for i in range(5)] + [(2000, [1.0] * 9)]
