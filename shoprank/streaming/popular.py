@@ -1,43 +1,51 @@
 """What is popular now: for every hour, the items that most visitors viewed within a day, kept current
 as the live feed arrives.
 
-Streaming de-duplication keeps each (window, item, visitor) once, so repeated views and replayed rows
-change nothing. Late events count however late they come, so there is no watermark, and the state of old
-windows is kept, in RocksDB on local disk and in the checkpoint. Each micro-batch writes the visitor
-numbers that it changed; readers cut every window to its first items.
+Each micro-batch writes its visits, one row for each hour, item and visitor, however often the visitor came or
+rows are replayed. Readers count the visitors of every window and cut it to its first items. Late events count however
+late they come, so visits of old windows are kept; a visit is stored once and not for each of its 24 windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoprank.operators.ordering import first_n_per_group
 from shoprank.session import fresh_dir
 from shoprank.streaming import landing_glob
-from shoprank.streaming.recent import live_stream, use_state_database
+from shoprank.streaming.recent import live_stream
 from shoprank.streaming.sinks import KeyedSink
 
-VISITORS = "window_start timestamp, item_id long, users long"
-KEYS = ("window_start", "item_id")
+VISITS = "hour timestamp, item_id long, user_id long"
+VISIT_KEYS = ("hour", "item_id", "user_id")
 
 
-def visitors_by_window(stream: DataFrame, width: str = "24 hours", slide: str = "1 hour") -> DataFrame:
-    """Distinct visitors of every item in every window."""
-    seen = stream.select(F.window("ts", width, slide)["start"].alias("window_start"), "item_id", "user_id")
-    return seen.dropDuplicates().groupBy(*KEYS).agg(F.count("*").alias("users"))
+def visits_by_hour(events: DataFrame) -> DataFrame:
+    return events.select(F.window("ts", "1 hour")["start"].alias("hour"), "item_id", "user_id").distinct()
+
+
+def visitors_by_window(visits: DataFrame, hours: int = 24) -> DataFrame:
+    """Distinct visitors of every item in every window of `hours`. Each visitor is counted at the first visit
+    in a window, so a visit counts for the windows that start after the visitor's visit before it."""
+    before = F.lag("hour").over(Window.partitionBy("item_id", "user_id").orderBy("hour"))
+    first = F.greatest(F.col("hour") - F.make_dt_interval(hours=F.lit(hours - 1)), before + F.make_dt_interval(hours=F.lit(1)))
+    starts = F.sequence(first, F.col("hour"), F.make_dt_interval(hours=F.lit(1)))
+    return (visits.withColumn("starts", starts).select(F.explode("starts").alias("window_start"), "item_id")
+            .groupBy("window_start", "item_id").agg(F.count("*").alias("users")))
 
 
 def start_popular(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None):
-    use_state_database(spark)
-    return (visitors_by_window(live_stream(spark, source, files_per_batch)).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(KeyedSink(out, VISITORS, KEYS).write).trigger(availableNow=True).start())
+    visits = KeyedSink(out, VISITS, VISIT_KEYS)
+    return (live_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda events, batch_id: visits.write(visits_by_hour(events), batch_id))
+            .trigger(availableNow=True).start())
 
 
 def read_popular(spark: SparkSession, out: str, k: int = 50) -> DataFrame:
     """The first k items of every window."""
-    return (first_n_per_group(KeyedSink(out, VISITORS, KEYS).read(spark), ["window_start"],
-                              [F.col("users").desc(), "item_id"], k)
+    users = visitors_by_window(KeyedSink(out, VISITS, VISIT_KEYS).read(spark))
+    return (first_n_per_group(users, ["window_start"], [F.col("users").desc(), "item_id"], k)
             .select("window_start", "rank", "item_id", "users"))
 
 

@@ -14,6 +14,7 @@ from shoprank.operators import delivery
 from shoprank.plans import ingest, recommend
 from shoprank.sources.readers import RawTables
 from shoprank.streaming import ingest as stream_ingest
+from shoprank.streaming import popular as stream_popular
 from shoprank.streaming import recent as stream_recent
 from shoprank.streaming import recommend as stream_recommend
 from shoprank.streaming import traffic as stream_traffic
@@ -106,6 +107,22 @@ def test_recommendations_stream_equals_batch(spark, small_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d+\)", plan.getvalue())
 
 
+def test_popular_stream_stores_a_visit_once(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="popular-")
+    landing, out, ckpt = (os.path.join(work, name) for name in ("landing", "out", "ckpt"))
+    live = RawTables(spark, small_dir).live_events()
+    land(live.unionByName(live.limit(40)), landing, "live_events_part", 2, F.rand(5))
+    glob = os.path.join(landing, "live_events*.parquet")
+    stream_popular.start_popular(spark, glob, out, ckpt, files_per_batch=1).awaitTermination()
+    live.limit(30).coalesce(1).write.parquet(os.path.join(landing, "live_events_replayed.parquet"))
+    stream_popular.start_popular(spark, glob, out, ckpt).awaitTermination()
+    windows = (live.groupBy(F.window("ts", "24 hours", "1 hour")["start"].alias("window_start"), "item_id")
+               .agg(F.count_distinct("user_id").alias("users")))
+    same_rows(stream_popular.read_popular(spark, out, 10**6).drop("rank"), windows.select("window_start", "item_id", "users"))
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(out)
+    assert stored.count() <= live.count() + 40 + 30
+
+
 def test_traffic_stream_counts_late_rows_once(spark, small_dir):
     work = tempfile.mkdtemp(prefix="traffic-")
     landing = os.path.join(work, "landing")
