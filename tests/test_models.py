@@ -193,3 +193,11 @@ def test_trained_ranker_report_has_both_recommenders(spark, small_dir):
     assert set(rows) == {"top_popular", "ranker"}
     r = rows["ranker"]
     assert 0 <= r.precision_5 <= 1 and 0 <= r.recall_5 <= 1 and 0 <= r.novelty_5 <= 1 and r.coverage >= 0
+
+
+def test_factorisation_frees_its_shuffles_often(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    monkeypatch.setattr(ALS, "fit", lambda self, cells: self)
+    cells = spark.createDataFrame([(0, 0, 1.0)], "user_code int, item_code int, weight double")
+    assert similarity.fit_factors(cells).getCheckpointInterval() <= 2
