@@ -1,6 +1,7 @@
 """Hand-derived cases for semantics the generated tables rarely exercise.
 All rows here are small, made-up inputs built by the test."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -197,3 +198,21 @@ def test_histories_are_cut_before_they_meet_the_holdout(spark, small_dir, capsys
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     plan = capsys.readouterr().out
     assert 0 < plan.index("LeftSemi") < plan.index("WindowGroupLimit")
+
+
+def test_large_tables_get_more_shuffle_partitions(spark, small_dir):
+    from shoprank.session import size_shuffles
+    from shoprank.sources.readers import stored_bytes
+
+    session, gb = spark.newSession(), 1024 ** 3
+    partitions = lambda: int(session.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5m")
+    before = partitions()
+    size_shuffles(session, 1000)
+    assert partitions() == before
+    size_shuffles(session, 16 * gb)
+    size_shuffles(session, gb)  # never lowered
+    assert partitions() == 1024
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
+    log = f"{small_dir}/shop_events.parquet"
+    assert stored_bytes(spark, log) == os.path.getsize(log)
